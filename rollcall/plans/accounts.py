@@ -103,3 +103,23 @@ def report_excluding_service_accounts(spark: SparkSession, data_dir: str, start:
                    .where(F.col("account_type").isin(*excluded)).select("user_id").distinct())
     snaps = all_snapshots(spark, data_dir, start, end).join(flagged, "user_id", "left_anti")
     return M.active_user_report(snaps, start, end)
+
+
+# DuckDB statements of what some of these jobs return, over the raw tables.
+
+ORPHAN_ACTIVITY_USERS_SQL = """
+    SELECT user_id, count(*) AS rows, min(event_date) AS first_event_date, max(event_date) AS last_event_date
+    FROM activity_events
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_accounts WHERE user_id IS NOT NULL)
+    GROUP BY user_id
+"""
+
+SIGNUP_TO_FIRST_ACTIVITY_SQL = """
+    WITH f AS (SELECT user_id, min(event_date) AS first_event_date FROM activity_events
+               WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2026-01-01' AND DATE '2026-04-30'
+               GROUP BY user_id),
+    s AS (SELECT user_id, min(signup_date) AS signup_date FROM user_accounts
+          WHERE signup_date IS NOT NULL GROUP BY user_id)
+    SELECT user_id, signup_date, first_event_date, CAST(first_event_date - signup_date AS INTEGER) AS lag_days
+    FROM f JOIN s USING (user_id)
+"""

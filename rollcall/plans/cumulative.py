@@ -246,3 +246,70 @@ def post_engagement_cumulated(spark: SparkSession, data_dir: str, ds: dt.date =
     snap = H.snapshot_as_of(daily, ds, SPAN_START, POST_SPEC)
     return snap.select("post_id", "like_array", "comment_array", "share_array", "num_likes_7d",
                        "num_likes_30d", "num_comments_30d", "num_shares_30d", "snapshot_date")
+
+
+# DuckDB statements of what some of these jobs return, over the raw tables
+# registered as views under their table names.  They define every window
+# directly (a date spine joined to the event rows of each window) rather than
+# through history arrays, so they check the array machinery independently.
+
+USABLE_EVENTS_SQL = """
+    SELECT * FROM activity_events
+    WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2026-01-01' AND DATE '2026-04-30'
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+    SELECT user_id, 1 AS is_active_today,
+           CAST(count(*) FILTER (WHERE event_type = 'like') AS INTEGER) AS num_likes,
+           CAST(count(*) FILTER (WHERE event_type = 'comment') AS INTEGER) AS num_comments,
+           CAST(count(*) FILTER (WHERE event_type = 'share') AS INTEGER) AS num_shares,
+           event_date AS snapshot_date
+    FROM ({USABLE_EVENTS_SQL}) GROUP BY user_id, event_date
+"""
+
+
+def _trailing_totals_sql(days: int) -> str:
+    return f"""
+    SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS num_monthly_active_users,
+           CAST(count(*) FILTER (WHERE event_type = 'like') AS BIGINT) AS num_likes_30d,
+           CAST(count(*) FILTER (WHERE event_type = 'comment') AS BIGINT) AS num_comments_30d,
+           CAST(count(*) FILTER (WHERE event_type = 'share') AS BIGINT) AS num_shares_30d
+    FROM activity_events
+    WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2026-04-30' - {days - 1} AND DATE '2026-04-30'
+"""
+
+
+TRAILING_TOTALS_SQL = _trailing_totals_sql(30)
+TRAILING_TOTALS_31D_SQL = _trailing_totals_sql(31)
+
+ACTIVE_USER_REPORT_SQL = f"""
+    WITH daily AS ({DAILY_ACTIVITY_SQL}),
+    days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d),
+    win AS (
+        SELECT days.d, daily.user_id, days.d - daily.snapshot_date AS age,
+               daily.num_likes, daily.num_comments, daily.num_shares
+        FROM days JOIN daily ON daily.snapshot_date BETWEEN days.d - 29 AND days.d
+    )
+    SELECT d AS snapshot_date,
+           CAST(count(DISTINCT user_id) AS BIGINT) AS monthly_active_users,
+           CAST(count(DISTINCT user_id) FILTER (WHERE age < 7) AS BIGINT) AS weekly_active_users,
+           CAST(count(DISTINCT user_id) FILTER (WHERE age = 0) AS BIGINT) AS daily_active_users,
+           CAST(coalesce(sum(num_likes) FILTER (WHERE age < 7), 0) AS BIGINT) AS num_likes_7d,
+           CAST(sum(num_likes) AS BIGINT) AS num_likes_30d,
+           CAST(coalesce(sum(num_comments) FILTER (WHERE age < 7), 0) AS BIGINT) AS num_comments_7d,
+           CAST(sum(num_comments) AS BIGINT) AS num_comments_30d,
+           CAST(coalesce(sum(num_shares) FILTER (WHERE age < 7), 0) AS BIGINT) AS num_shares_7d,
+           CAST(sum(num_shares) AS BIGINT) AS num_shares_30d
+    FROM win GROUP BY d
+    UNION ALL
+    -- Dates after the first activity whose 30-day window is empty still have snapshot rows.
+    SELECT d, 0, 0, 0, 0, 0, 0, 0, 0, 0 FROM days
+    WHERE d >= (SELECT min(snapshot_date) FROM daily)
+      AND NOT EXISTS (SELECT 1 FROM daily WHERE snapshot_date BETWEEN days.d - 29 AND days.d)
+"""
+
+STICKINESS_RATIO_SQL = f"""
+    SELECT snapshot_date, daily_active_users AS dau, monthly_active_users AS mau,
+           CASE WHEN monthly_active_users > 0 THEN daily_active_users / monthly_active_users END AS stickiness
+    FROM ({ACTIVE_USER_REPORT_SQL})
+"""

@@ -140,3 +140,70 @@ def daily_event_type_counts(spark: SparkSession, data_dir: str, start: dt.date =
     out = events.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(_is(v)).alias(f"{v}s") for v in named])
     return out.withColumn("other_rows", F.col("rows") - sum(F.col(f"{v}s") for v in named))
+
+
+# DuckDB statements of what some of these jobs return, over the raw tables.
+
+_SPAN = "user_id IS NOT NULL AND event_date BETWEEN DATE '2026-01-01' AND DATE '2026-04-30'"
+
+GROWTH_ACCOUNTING_SQL = f"""
+    WITH ud AS (SELECT DISTINCT user_id, event_date FROM activity_events WHERE {_SPAN}),
+    first AS (SELECT user_id, min(event_date) AS f FROM ud GROUP BY user_id),
+    days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-02', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d)
+    SELECT d AS snapshot_date,
+        (SELECT count(*) FROM ud WHERE event_date = d) AS active_users,
+        (SELECT count(*) FROM first WHERE f = d) AS new_users,
+        (SELECT count(*) FROM ud t JOIN ud y ON t.user_id = y.user_id AND y.event_date = d - 1
+         WHERE t.event_date = d) AS retained_users,
+        (SELECT count(*) FROM ud t JOIN first USING (user_id)
+         WHERE t.event_date = d AND first.f < d
+           AND NOT EXISTS (SELECT 1 FROM ud y WHERE y.user_id = t.user_id AND y.event_date = d - 1)) AS resurrected_users,
+        (SELECT count(*) FROM ud y WHERE y.event_date = d - 1
+           AND NOT EXISTS (SELECT 1 FROM ud t WHERE t.user_id = y.user_id AND t.event_date = d)) AS churned_users
+    FROM days
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+    SELECT user_id, min(event_date) AS first_event_date, max(event_date) AS last_event_date,
+           CAST(count(DISTINCT event_date) AS INTEGER) AS active_days, count(*) AS rows,
+           count(*) FILTER (WHERE event_type = 'like') AS likes
+    FROM activity_events WHERE {_SPAN} GROUP BY user_id
+"""
+
+WEEKLY_CALENDAR_REPORT_SQL = f"""
+    SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(DISTINCT user_id) AS active_users,
+           count(*) FILTER (WHERE event_type = 'like') AS likes,
+           count(*) FILTER (WHERE event_type = 'comment') AS comments,
+           count(*) FILTER (WHERE event_type = 'share') AS shares
+    FROM activity_events WHERE {_SPAN} GROUP BY 1
+"""
+
+MONTHLY_CALENDAR_REPORT_SQL = f"""
+    SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTINCT user_id) AS active_users,
+           count(DISTINCT (user_id, event_date)) AS active_user_days,
+           count(*) FILTER (WHERE event_type = 'like') AS likes,
+           count(*) FILTER (WHERE event_type = 'comment') AS comments,
+           count(*) FILTER (WHERE event_type = 'share') AS shares
+    FROM activity_events WHERE {_SPAN} GROUP BY 1
+"""
+
+DAILY_EVENT_TYPE_COUNTS_SQL = f"""
+    SELECT event_date, count(*) AS rows,
+           count(*) FILTER (WHERE event_type = 'like') AS likes,
+           count(*) FILTER (WHERE event_type = 'comment') AS comments,
+           count(*) FILTER (WHERE event_type = 'share') AS shares,
+           count(*) FILTER (WHERE event_type = 'view') AS views,
+           count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('like', 'comment', 'share', 'view'))
+               AS other_rows
+    FROM activity_events WHERE {_SPAN} GROUP BY event_date
+"""
+
+DORMANT_RETURNS_SQL = f"""
+    WITH ud AS (SELECT DISTINCT user_id, event_date FROM activity_events WHERE {_SPAN}),
+    days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d)
+    SELECT d AS snapshot_date, (
+        SELECT count(*) FROM ud t WHERE t.event_date = d
+          AND (SELECT max(p.event_date) FROM ud p WHERE p.user_id = t.user_id AND p.event_date < d) <= d - 31
+    ) AS returning_users
+    FROM days
+"""

@@ -66,3 +66,21 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, start: dt.date = SP
 
 def event_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.event_type_profile(read_events(spark, data_dir))
+
+
+# DuckDB statements of what some of these jobs return, over the raw tables.
+
+EVENT_TYPE_PROFILE_SQL = """
+    SELECT event_type, count(*) AS rows, count(DISTINCT user_id) AS users,
+           CASE WHEN event_type IN ('like', 'comment', 'share') THEN event_type ELSE 'activity_only' END AS counted_as
+    FROM activity_events GROUP BY event_type
+"""
+
+DUPLICATE_DELIVERY_AUDIT_SQL = """
+    WITH g AS (
+        SELECT event_date, count(*) AS copies FROM activity_events WHERE event_date IS NOT NULL
+        GROUP BY user_id, event_type, event_date, event_time, loaded_at, platform, post_id
+    )
+    SELECT event_date, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS repeated_rows
+    FROM g GROUP BY event_date
+"""
