@@ -41,7 +41,7 @@ def ingest_events(spark: SparkSession, data_dir: str, start: dt.date = SPAN_STAR
         F.count_if(F.col("reason").isNull()).alias("rows_accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_quarantined"),
     ).write.mode("overwrite").parquet(f"{root}/ingest_counts")
-    return read_partitioned(spark, f"{root}/events", EVENT_SCHEMA)
+    return read_partitioned(spark, f"{root}/events", EVENT_SCHEMA).select(*EVENT_SCHEMA.fieldNames())
 
 
 def event_quarantine(spark: SparkSession, data_dir: str, start: dt.date = SPAN_START,
