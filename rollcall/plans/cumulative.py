@@ -44,9 +44,10 @@ def cumulated_snapshot(spark: SparkSession, data_dir: str, ds: dt.date = dt.date
     daily = span_daily(spark, data_dir, start, ds)
     yesterday = ds - dt.timedelta(days=1)
     if yesterday < start:
-        previous = spark.createDataFrame([], DEFAULT_SPEC.history_schema())
+        previous = spark.createDataFrame([], DEFAULT_SPEC.snapshot_schema())
     else:
-        previous = H.snapshot_history_as_of(daily, yesterday, start)
+        previous = H.snapshot_as_of(daily, yesterday, start)
+    # A full snapshot carries its window sums, so the step updates them in O(1) per user.
     return H.cumulative_snapshot(previous, daily, ds)
 
 
