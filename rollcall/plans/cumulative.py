@@ -17,7 +17,7 @@ from rollcall.operators.daily import trailing_totals as direct_totals
 from rollcall.plans.common import SPAN_END, SPAN_START, span_daily, span_events
 from rollcall.sources import read_events
 from rollcall.sources.storage import read_partitioned, work_root, write_days
-from rollcall.spec import DEFAULT_SPEC, LIKES, SAVES, VIEWS, ActivitySpec, metric
+from rollcall.spec import DEFAULT_SPEC, SAVES, VIEWS, ActivitySpec
 
 
 def daily_activity(spark: SparkSession, data_dir: str, start: dt.date = SPAN_START,
