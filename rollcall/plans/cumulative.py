@@ -314,3 +314,87 @@ STICKINESS_RATIO_SQL = f"""
            CASE WHEN monthly_active_users > 0 THEN daily_active_users / monthly_active_users END AS stickiness
     FROM ({ACTIVE_USER_REPORT_SQL})
 """
+
+# Snapshot questions on 2026-04-30, stated from the event days of each user.
+_USER_DAYS_SQL = f"""
+    SELECT user_id, event_date, count(*) AS rows, count(*) FILTER (WHERE event_type = 'like') AS likes
+    FROM ({USABLE_EVENTS_SQL}) GROUP BY user_id, event_date
+"""
+_USER_LAST_SQL = f"""
+    SELECT user_id, min(event_date) AS first_day, max(event_date) AS last_day
+    FROM ({_USER_DAYS_SQL}) GROUP BY user_id
+"""
+
+ACTIVITY_TIER_SQL = f"""
+    SELECT user_id, DATE '2026-04-30' AS snapshot_date,
+           CASE WHEN last_day = DATE '2026-04-30' THEN 'daily'
+                WHEN last_day >= DATE '2026-04-30' - 6 THEN 'weekly'
+                WHEN last_day >= DATE '2026-04-30' - 29 THEN 'monthly'
+                ELSE 'dormant' END AS tier
+    FROM ({_USER_LAST_SQL})
+"""
+
+DAYS_SINCE_LAST_ACTIVE_SQL = f"""
+    SELECT user_id, DATE '2026-04-30' AS snapshot_date,
+           CASE WHEN DATE '2026-04-30' - last_day <= 29 THEN CAST(DATE '2026-04-30' - last_day AS INTEGER) END
+               AS days_since_active
+    FROM ({_USER_LAST_SQL})
+"""
+
+CURRENT_STREAK_SQL = f"""
+    WITH islands AS (
+        SELECT user_id, event_date,
+               event_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY event_date) AS INTEGER) AS island
+        FROM ({_USER_DAYS_SQL})
+    ),
+    ending AS (
+        SELECT user_id, count(*) AS run FROM islands
+        WHERE island = (SELECT i.island FROM islands i WHERE i.user_id = islands.user_id
+                        AND i.event_date = DATE '2026-04-30')
+        GROUP BY user_id
+    )
+    SELECT u.user_id, DATE '2026-04-30' AS snapshot_date, CAST(least(coalesce(e.run, 0), 30) AS INTEGER) AS streak_days
+    FROM ({_USER_LAST_SQL}) u LEFT JOIN ending e USING (user_id)
+"""
+
+ACTIVE_DAYS_HISTOGRAM_SQL = f"""
+    WITH per_user AS (
+        SELECT u.user_id, count(d.event_date) AS active_days
+        FROM ({_USER_LAST_SQL}) u
+        LEFT JOIN ({_USER_DAYS_SQL}) d ON d.user_id = u.user_id AND d.event_date >= DATE '2026-04-30' - 29
+        GROUP BY u.user_id
+    )
+    SELECT CAST(active_days AS INTEGER) AS active_days, count(*) AS users FROM per_user GROUP BY active_days
+"""
+
+
+def _window_likes_sql(days: int) -> str:
+    return f"""
+        SELECT u.user_id, coalesce(sum(d.likes), 0) AS likes
+        FROM ({_USER_LAST_SQL}) u
+        LEFT JOIN ({_USER_DAYS_SQL}) d ON d.user_id = u.user_id AND d.event_date >= DATE '2026-04-30' - {days - 1}
+        GROUP BY u.user_id
+    """
+
+
+LAST_N_DAYS_TOTAL_SQL = f"""
+    SELECT user_id, DATE '2026-04-30' AS snapshot_date, CAST(likes AS BIGINT) AS total FROM ({_window_likes_sql(14)})
+"""
+
+TOP_LIKERS_30D_SQL = f"""
+    SELECT CAST(row_number() OVER (ORDER BY likes DESC, user_id) AS INTEGER) AS rank, user_id,
+           CAST(likes AS INTEGER) AS num_likes_30d
+    FROM ({_window_likes_sql(30)}) ORDER BY likes DESC, user_id LIMIT 10
+"""
+
+SNAPSHOT_STATE_GROWTH_SQL = f"""
+    WITH days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d),
+    u AS ({_USER_LAST_SQL}),
+    ud AS ({_USER_DAYS_SQL})
+    SELECT d AS snapshot_date, count(*) AS snapshot_rows,
+           count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ud WHERE ud.user_id = u.user_id
+                                              AND ud.event_date BETWEEN d - 29 AND d)) AS dormant_rows,
+           count(*) FILTER (WHERE d - u.first_day + 1 >= 30) AS full_rows
+    FROM days JOIN u ON u.first_day <= d
+    GROUP BY d
+"""

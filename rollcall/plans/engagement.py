@@ -207,3 +207,62 @@ DORMANT_RETURNS_SQL = f"""
     ) AS returning_users
     FROM days
 """
+
+LONGEST_STREAK_SQL = f"""
+    WITH ud AS (SELECT DISTINCT user_id, event_date FROM activity_events WHERE {_SPAN}),
+    islands AS (
+        SELECT user_id, event_date,
+               event_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY event_date) AS INTEGER) AS island
+        FROM ud
+    ),
+    runs AS (SELECT user_id, count(*) AS len, max(event_date) AS end_day FROM islands GROUP BY user_id, island)
+    SELECT user_id, CAST(len AS INTEGER) AS longest_streak, end_day AS streak_end_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, end_day DESC) AS pick FROM runs
+    ) WHERE pick = 1
+"""
+
+N_DAY_RETENTION_SQL = f"""
+    WITH ud AS (SELECT DISTINCT user_id, event_date FROM activity_events WHERE {_SPAN}),
+    first AS (SELECT user_id, min(event_date) AS f FROM ud GROUP BY user_id)
+    SELECT f AS first_date, count(*) AS cohort_size,
+        CASE WHEN f + 1 <= DATE '2026-04-30' THEN count(*) FILTER (WHERE EXISTS (
+            SELECT 1 FROM ud WHERE ud.user_id = first.user_id AND ud.event_date = f + 1)) END AS retained_d1,
+        CASE WHEN f + 7 <= DATE '2026-04-30' THEN count(*) FILTER (WHERE EXISTS (
+            SELECT 1 FROM ud WHERE ud.user_id = first.user_id AND ud.event_date = f + 7)) END AS retained_d7,
+        CASE WHEN f + 30 <= DATE '2026-04-30' THEN count(*) FILTER (WHERE EXISTS (
+            SELECT 1 FROM ud WHERE ud.user_id = first.user_id AND ud.event_date = f + 30)) END AS retained_d30
+    FROM first GROUP BY f
+"""
+
+ACTIVE_USERS_BY_PLATFORM_SQL = f"""
+    WITH up AS (SELECT DISTINCT coalesce(platform, 'unknown') AS platform, user_id, event_date
+                FROM activity_events WHERE {_SPAN}),
+    days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d)
+    SELECT d AS snapshot_date, platform, count(DISTINCT user_id) AS weekly_active_users
+    FROM days JOIN up ON up.event_date BETWEEN d - 6 AND d
+    GROUP BY d, platform
+"""
+
+HOT_ACCOUNT_DETECTION_SQL = f"""
+    WITH per_user AS (SELECT event_date, user_id, count(*) AS rows FROM activity_events WHERE {_SPAN}
+                      GROUP BY event_date, user_id),
+    per_day AS (SELECT event_date, sum(rows) AS day_rows FROM per_user GROUP BY event_date)
+    SELECT event_date, user_id, rows, rows / day_rows AS share
+    FROM per_user JOIN per_day USING (event_date) WHERE rows > 0.01 * day_rows
+"""
+
+TOP_POSTS_7D_SQL = f"""
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, post_id) AS INTEGER) AS rank, post_id,
+           count(*) AS engagement_7d
+    FROM activity_events
+    WHERE {_SPAN} AND post_id IS NOT NULL AND event_type IN ('like', 'comment', 'share')
+      AND event_date >= DATE '2026-04-30' - 6
+    GROUP BY post_id ORDER BY engagement_7d DESC, post_id LIMIT 20
+"""
+
+WEEKDAY_ACTIVITY_PROFILE_SQL = f"""
+    WITH days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d),
+    dau AS (SELECT event_date, count(DISTINCT user_id) AS n FROM activity_events WHERE {_SPAN} GROUP BY event_date)
+    SELECT CAST(isodow(d) AS INTEGER) AS weekday, CAST(count(*) AS INTEGER) AS days, avg(coalesce(n, 0)) AS avg_dau
+    FROM days LEFT JOIN dau ON dau.event_date = d GROUP BY 1
+"""
