@@ -398,3 +398,58 @@ SNAPSHOT_STATE_GROWTH_SQL = f"""
     FROM days JOIN u ON u.first_day <= d
     GROUP BY d
 """
+
+
+def snapshot_sql(first: str, last: str, events_sql: str = USABLE_EVENTS_SQL) -> str:
+    """DuckDB statement of the snapshots of every date in ``[first, last]`` (ISO dates).
+
+    History starts empty on 2026-01-01.  Each user's array for date d is built
+    cell by cell: element i is the user's daily value on d - i, for i below
+    min(30, d - first activity + 1).
+    """
+    return f"""
+    WITH daily AS (
+        SELECT user_id, event_date AS day,
+               count(*) FILTER (WHERE event_type = 'like') AS l,
+               count(*) FILTER (WHERE event_type = 'comment') AS c,
+               count(*) FILTER (WHERE event_type = 'share') AS s
+        FROM ({events_sql}) GROUP BY user_id, event_date
+    ),
+    firsts AS (SELECT user_id, min(day) AS f FROM daily GROUP BY user_id),
+    days AS (SELECT CAST(unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS DATE) AS d),
+    cells AS (
+        SELECT days.d, firsts.user_id, r.i,
+               CASE WHEN daily.user_id IS NULL THEN 0 ELSE 1 END AS a,
+               coalesce(daily.l, 0) AS l, coalesce(daily.c, 0) AS c, coalesce(daily.s, 0) AS s
+        FROM days JOIN firsts ON firsts.f <= days.d
+        CROSS JOIN range(0, 30) r(i)
+        LEFT JOIN daily ON daily.user_id = firsts.user_id AND daily.day = days.d - CAST(r.i AS INTEGER)
+        WHERE r.i < days.d - firsts.f + 1
+    )
+    SELECT user_id,
+           CAST(max(a) FILTER (WHERE i < 1) AS INTEGER) AS is_daily_active,
+           CAST(max(a) FILTER (WHERE i < 7) AS INTEGER) AS is_weekly_active,
+           CAST(max(a) AS INTEGER) AS is_monthly_active,
+           list(CAST(a AS INTEGER) ORDER BY i) AS activity_array,
+           list(CAST(l AS INTEGER) ORDER BY i) AS like_array,
+           list(CAST(s AS INTEGER) ORDER BY i) AS share_array,
+           list(CAST(c AS INTEGER) ORDER BY i) AS comment_array,
+           CAST(coalesce(sum(l) FILTER (WHERE i < 7), 0) AS INTEGER) AS num_likes_7d,
+           CAST(coalesce(sum(c) FILTER (WHERE i < 7), 0) AS INTEGER) AS num_comments_7d,
+           CAST(coalesce(sum(s) FILTER (WHERE i < 7), 0) AS INTEGER) AS num_shares_7d,
+           CAST(sum(l) AS INTEGER) AS num_likes_30d,
+           CAST(sum(c) AS INTEGER) AS num_comments_30d,
+           CAST(sum(s) AS INTEGER) AS num_shares_30d,
+           d AS snapshot_date
+    FROM cells GROUP BY user_id, d
+"""
+
+
+CUMULATED_SNAPSHOT_SQL = snapshot_sql("2026-02-15", "2026-02-15")
+BACKFILL_SNAPSHOTS_SQL = snapshot_sql("2026-01-01", "2026-04-30")
+REFRESH_DAY_SQL = snapshot_sql("2026-04-30", "2026-04-30")
+CATCH_UP_AFTER_STOP_SQL = snapshot_sql("2026-03-16", "2026-04-30")
+MONTHLY_ACTIVITY_REFRESH_SQL = f"""
+    SELECT * FROM ({ACTIVE_USER_REPORT_SQL})
+    WHERE snapshot_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+"""
