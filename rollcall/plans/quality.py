@@ -84,3 +84,30 @@ DUPLICATE_DELIVERY_AUDIT_SQL = """
     SELECT event_date, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS repeated_rows
     FROM g GROUP BY event_date
 """
+
+_CHECK_SQL = """
+    CASE WHEN user_id IS NULL THEN 'null_user'
+         WHEN event_date IS NULL THEN 'null_date'
+         WHEN event_date NOT BETWEEN DATE '2026-01-01' AND DATE '2026-04-30' THEN 'out_of_range'
+         WHEN event_time IS NULL OR event_date <> CAST(event_time AS DATE) THEN 'date_mismatch'
+    END
+"""
+
+INGEST_EVENTS_SQL = f"""
+    SELECT user_id, event_type, event_date, event_time, loaded_at, platform, post_id
+    FROM activity_events WHERE ({_CHECK_SQL}) IS NULL
+"""
+
+EVENT_QUARANTINE_SQL = f"""
+    SELECT user_id, event_type, event_date, event_time, loaded_at, platform, post_id, {_CHECK_SQL} AS reason
+    FROM activity_events WHERE ({_CHECK_SQL}) IS NOT NULL
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+    SELECT event_date, count(*) AS rows,
+           count(*) FILTER (WHERE loaded_at >= CAST(event_date + 1 AS TIMESTAMP)) AS late_rows,
+           count(*) FILTER (WHERE loaded_at >= CAST(event_date + 2 AS TIMESTAMP)) AS very_late_rows,
+           max(epoch_us(loaded_at) - epoch_us(event_time)) / 1000000.0 AS max_delay_seconds
+    FROM activity_events WHERE event_date BETWEEN DATE '2026-01-01' AND DATE '2026-04-30'
+    GROUP BY event_date
+"""
