@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from rollcall.operators import accounts as A
 from rollcall.operators import metrics as M
 from rollcall.plans.common import SPAN_END, SPAN_START, span_events
-from rollcall.plans.cumulative import all_snapshots
+from rollcall.plans.cumulative import BACKFILL_SNAPSHOTS_SQL, all_snapshots
 from rollcall.sources import ACCOUNT_SCHEMA, read_accounts, read_events
 from rollcall.sources.storage import read_partitioned, work_root
 
@@ -123,3 +123,22 @@ SIGNUP_TO_FIRST_ACTIVITY_SQL = """
     SELECT user_id, signup_date, first_event_date, CAST(first_event_date - signup_date AS INTEGER) AS lag_days
     FROM f JOIN s USING (user_id)
 """
+
+_EXCLUDING_TEMPLATE = """
+    WITH latest AS (SELECT user_id, max(updated_at) AS updated_at FROM user_accounts GROUP BY user_id),
+    excluded AS (SELECT DISTINCT a.user_id FROM user_accounts a JOIN latest USING (user_id, updated_at)
+                 WHERE a.account_type IN ('service', 'test'))
+    SELECT snapshot_date,
+           CAST(sum(is_monthly_active) AS BIGINT) AS monthly_active_users,
+           CAST(sum(is_weekly_active) AS BIGINT) AS weekly_active_users,
+           CAST(sum(is_daily_active) AS BIGINT) AS daily_active_users,
+           CAST(sum(num_likes_7d) AS BIGINT) AS num_likes_7d, CAST(sum(num_likes_30d) AS BIGINT) AS num_likes_30d,
+           CAST(sum(num_comments_7d) AS BIGINT) AS num_comments_7d,
+           CAST(sum(num_comments_30d) AS BIGINT) AS num_comments_30d,
+           CAST(sum(num_shares_7d) AS BIGINT) AS num_shares_7d, CAST(sum(num_shares_30d) AS BIGINT) AS num_shares_30d
+    FROM ({snapshots}) WHERE user_id NOT IN (SELECT user_id FROM excluded)
+    GROUP BY snapshot_date
+"""
+
+
+REPORT_EXCLUDING_SERVICE_ACCOUNTS_SQL = _EXCLUDING_TEMPLATE.replace("{snapshots}", BACKFILL_SNAPSHOTS_SQL)
