@@ -266,3 +266,20 @@ WEEKDAY_ACTIVITY_PROFILE_SQL = f"""
     SELECT CAST(isodow(d) AS INTEGER) AS weekday, CAST(count(*) AS INTEGER) AS days, avg(coalesce(n, 0)) AS avg_dau
     FROM days LEFT JOIN dau ON dau.event_date = d GROUP BY 1
 """
+
+COHORT_RETENTION_SQL = f"""
+    WITH wk AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+                FROM activity_events WHERE {_SPAN}),
+    coh AS (SELECT user_id, min(week) AS cohort_week FROM wk GROUP BY user_id),
+    sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM coh GROUP BY cohort_week),
+    grid AS (SELECT cohort_week, cohort_size, CAST(k AS INTEGER) AS week_offset
+             FROM sizes CROSS JOIN range(0, 60) r(k)
+             WHERE cohort_week + CAST(7 * k AS INTEGER) <= DATE '2026-04-30'),
+    act AS (SELECT coh.cohort_week, CAST((wk.week - coh.cohort_week) / 7 AS INTEGER) AS week_offset,
+                   count(*) AS active_users
+            FROM wk JOIN coh USING (user_id) GROUP BY 1, 2)
+    SELECT grid.cohort_week, grid.week_offset, grid.cohort_size,
+           coalesce(act.active_users, 0) AS active_users,
+           coalesce(act.active_users, 0) / grid.cohort_size AS retention
+    FROM grid LEFT JOIN act USING (cohort_week, week_offset)
+"""
