@@ -400,36 +400,45 @@ SNAPSHOT_STATE_GROWTH_SQL = f"""
 """
 
 
-def snapshot_sql(first: str, last: str, events_sql: str = USABLE_EVENTS_SQL) -> str:
-    """DuckDB statement of the snapshots of every date in ``[first, last]`` (ISO dates).
-
-    History starts empty on 2026-01-01.  Each user's array for date d is built
-    cell by cell: element i is the user's daily value on d - i, for i below
-    min(30, d - first activity + 1).
-    """
+def _event_daily_sql(events_sql: str) -> str:
     return f"""
-    WITH daily AS (
-        SELECT user_id, event_date AS day,
+        SELECT user_id, event_date AS day, 1 AS a,
                count(*) FILTER (WHERE event_type = 'like') AS l,
                count(*) FILTER (WHERE event_type = 'comment') AS c,
                count(*) FILTER (WHERE event_type = 'share') AS s
         FROM ({events_sql}) GROUP BY user_id, event_date
-    ),
-    firsts AS (SELECT user_id, min(day) AS f FROM daily GROUP BY user_id),
+    """
+
+
+def snapshot_sql(first: str, last: str, events_sql: str = USABLE_EVENTS_SQL, daily_sql: str | None = None,
+                 firsts_sql: str | None = None) -> str:
+    """DuckDB statement of the snapshots of every date in ``[first, last]`` (ISO dates).
+
+    ``daily_sql`` yields ``user_id, day, a, l, c, s`` (activity and counts per
+    user and day; by default the events' rollup, history starting empty) and
+    ``firsts_sql`` each user's first day ``f``.  Each user's array for date d
+    is built cell by cell: element i is the user's value on d - i, for i
+    below min(30, d - f + 1).
+    """
+    daily_sql = daily_sql or _event_daily_sql(events_sql)
+    firsts_sql = firsts_sql or "SELECT user_id, min(day) AS f FROM daily GROUP BY user_id"
+    return f"""
+    WITH daily AS ({daily_sql}),
+    firsts AS ({firsts_sql}),
     days AS (SELECT CAST(unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS DATE) AS d),
     cells AS (
         SELECT days.d, firsts.user_id, r.i,
-               CASE WHEN daily.user_id IS NULL THEN 0 ELSE 1 END AS a,
-               coalesce(daily.l, 0) AS l, coalesce(daily.c, 0) AS c, coalesce(daily.s, 0) AS s
+               coalesce(daily.a, 0) AS a, coalesce(daily.l, 0) AS l, coalesce(daily.c, 0) AS c,
+               coalesce(daily.s, 0) AS s
         FROM days JOIN firsts ON firsts.f <= days.d
         CROSS JOIN range(0, 30) r(i)
         LEFT JOIN daily ON daily.user_id = firsts.user_id AND daily.day = days.d - CAST(r.i AS INTEGER)
         WHERE r.i < days.d - firsts.f + 1
     )
     SELECT user_id,
-           CAST(max(a) FILTER (WHERE i < 1) AS INTEGER) AS is_daily_active,
-           CAST(max(a) FILTER (WHERE i < 7) AS INTEGER) AS is_weekly_active,
-           CAST(max(a) AS INTEGER) AS is_monthly_active,
+           CAST(coalesce(max(a) FILTER (WHERE i < 1), 0) > 0 AS INTEGER) AS is_daily_active,
+           CAST(coalesce(max(a) FILTER (WHERE i < 7), 0) > 0 AS INTEGER) AS is_weekly_active,
+           CAST(max(a) > 0 AS INTEGER) AS is_monthly_active,
            list(CAST(a AS INTEGER) ORDER BY i) AS activity_array,
            list(CAST(l AS INTEGER) ORDER BY i) AS like_array,
            list(CAST(s AS INTEGER) ORDER BY i) AS share_array,
@@ -453,3 +462,40 @@ MONTHLY_ACTIVITY_REFRESH_SQL = f"""
     SELECT * FROM ({ACTIVE_USER_REPORT_SQL})
     WHERE snapshot_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
 """
+
+LATE_EVENT_REBUILD_SQL = f"""
+    SELECT * FROM ({snapshot_sql("2026-01-01", "2026-04-30")})
+    EXCEPT
+    SELECT * FROM ({snapshot_sql("2026-01-01", "2026-04-30",
+                                 USABLE_EVENTS_SQL + " AND loaded_at < TIMESTAMP '2026-04-20 00:00:00'")})
+"""
+
+
+def _tier_sql(day: str) -> str:
+    return f"""
+        SELECT user_id, CASE WHEN is_daily_active = 1 THEN 'daily' WHEN is_weekly_active = 1 THEN 'weekly'
+                             WHEN is_monthly_active = 1 THEN 'monthly' ELSE 'dormant' END AS tier
+        FROM ({snapshot_sql(day, day)})
+    """
+
+
+SNAPSHOT_DIFF_SQL = f"""
+    SELECT cur.user_id, prev.tier AS previous_tier, cur.tier AS current_tier
+    FROM ({_tier_sql("2026-04-30")}) cur LEFT JOIN ({_tier_sql("2026-04-29")}) prev USING (user_id)
+    WHERE prev.tier IS NULL OR prev.tier <> cur.tier
+"""
+
+REPORT_DIRECT_RECONCILIATION_SQL = f"""
+    WITH report AS ({ACTIVE_USER_REPORT_SQL}),
+    days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY)) AS DATE) AS d),
+    direct AS (
+        SELECT d, count(DISTINCT e.user_id) AS mau, count(e.user_id) FILTER (WHERE e.event_type = 'like') AS likes
+        FROM days LEFT JOIN ({USABLE_EVENTS_SQL}) e ON e.event_date BETWEEN greatest(d - 29, DATE '2026-01-01') AND d
+        GROUP BY d
+    )
+    SELECT d AS snapshot_date, coalesce(r.monthly_active_users, 0) AS mau_from_snapshot, direct.mau AS mau_direct,
+           coalesce(r.num_likes_30d, 0) AS likes_30d_from_snapshot, direct.likes AS likes_30d_direct,
+           CAST(coalesce(r.monthly_active_users, 0) = direct.mau AND coalesce(r.num_likes_30d, 0) = direct.likes
+                AS INTEGER) AS is_match
+    FROM direct LEFT JOIN report r ON r.snapshot_date = d
+"""
