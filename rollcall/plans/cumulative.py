@@ -499,3 +499,24 @@ REPORT_DIRECT_RECONCILIATION_SQL = f"""
                 AS INTEGER) AS is_match
     FROM direct LEFT JOIN report r ON r.snapshot_date = d
 """
+
+LONG_HORIZON_SNAPSHOT_SQL = f"""
+    WITH daily AS ({_event_daily_sql(USABLE_EVENTS_SQL)}),
+    firsts AS (SELECT user_id, min(day) AS f FROM daily GROUP BY user_id),
+    cells AS (
+        SELECT firsts.user_id, r.i, coalesce(daily.a, 0) AS a, coalesce(daily.l, 0) AS l,
+               coalesce(daily.c, 0) AS c, coalesce(daily.s, 0) AS s
+        FROM firsts CROSS JOIN range(0, 365) r(i)
+        LEFT JOIN daily ON daily.user_id = firsts.user_id AND daily.day = DATE '2026-04-30' - CAST(r.i AS INTEGER)
+        WHERE r.i < DATE '2026-04-30' - firsts.f + 1
+    )
+    SELECT user_id,
+           list(CAST(a AS INTEGER) ORDER BY i) AS activity_array, list(CAST(l AS INTEGER) ORDER BY i) AS like_array,
+           list(CAST(c AS INTEGER) ORDER BY i) AS comment_array, list(CAST(s AS INTEGER) ORDER BY i) AS share_array,
+           CAST(coalesce(sum(l) FILTER (WHERE i < 90), 0) AS INTEGER) AS num_likes_90d,
+           CAST(coalesce(sum(c) FILTER (WHERE i < 90), 0) AS INTEGER) AS num_comments_90d,
+           CAST(coalesce(sum(s) FILTER (WHERE i < 90), 0) AS INTEGER) AS num_shares_90d,
+           CAST(count(*) FILTER (WHERE i < 90 AND a > 0) AS INTEGER) AS active_days_90d,
+           DATE '2026-04-30' AS snapshot_date
+    FROM cells GROUP BY user_id
+"""
