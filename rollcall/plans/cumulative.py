@@ -520,3 +520,23 @@ LONG_HORIZON_SNAPSHOT_SQL = f"""
            DATE '2026-04-30' AS snapshot_date
     FROM cells GROUP BY user_id
 """
+
+EXTRA_METRIC_HISTORY_SQL = f"""
+    WITH daily AS (
+        SELECT user_id, event_date AS day,
+               count(*) FILTER (WHERE event_type = 'view') AS v, count(*) FILTER (WHERE event_type = 'save') AS sv
+        FROM ({USABLE_EVENTS_SQL}) GROUP BY user_id, event_date
+    ),
+    firsts AS (SELECT user_id, min(day) AS f FROM daily GROUP BY user_id),
+    cells AS (
+        SELECT firsts.user_id, r.i, coalesce(daily.v, 0) AS v, coalesce(daily.sv, 0) AS sv
+        FROM firsts CROSS JOIN range(0, 30) r(i)
+        LEFT JOIN daily ON daily.user_id = firsts.user_id AND daily.day = DATE '2026-04-30' - CAST(r.i AS INTEGER)
+        WHERE r.i < DATE '2026-04-30' - firsts.f + 1
+    )
+    SELECT user_id, list(CAST(v AS INTEGER) ORDER BY i) AS view_array, list(CAST(sv AS INTEGER) ORDER BY i) AS save_array,
+           CAST(coalesce(sum(v) FILTER (WHERE i < 7), 0) AS INTEGER) AS num_views_7d,
+           CAST(sum(v) AS INTEGER) AS num_views_30d, CAST(sum(sv) AS INTEGER) AS num_saves_30d,
+           DATE '2026-04-30' AS snapshot_date
+    FROM cells GROUP BY user_id
+"""
