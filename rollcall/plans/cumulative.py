@@ -540,3 +540,25 @@ EXTRA_METRIC_HISTORY_SQL = f"""
            DATE '2026-04-30' AS snapshot_date
     FROM cells GROUP BY user_id
 """
+
+POST_ENGAGEMENT_CUMULATED_SQL = f"""
+    WITH daily AS (
+        SELECT post_id, event_date AS day,
+               count(*) FILTER (WHERE event_type = 'like') AS l, count(*) FILTER (WHERE event_type = 'comment') AS c,
+               count(*) FILTER (WHERE event_type = 'share') AS s
+        FROM ({USABLE_EVENTS_SQL}) WHERE post_id IS NOT NULL GROUP BY post_id, event_date
+    ),
+    firsts AS (SELECT post_id, min(day) AS f FROM daily GROUP BY post_id),
+    cells AS (
+        SELECT firsts.post_id, r.i, coalesce(daily.l, 0) AS l, coalesce(daily.c, 0) AS c, coalesce(daily.s, 0) AS s
+        FROM firsts CROSS JOIN range(0, 30) r(i)
+        LEFT JOIN daily ON daily.post_id = firsts.post_id AND daily.day = DATE '2026-04-30' - CAST(r.i AS INTEGER)
+        WHERE r.i < DATE '2026-04-30' - firsts.f + 1
+    )
+    SELECT post_id, list(CAST(l AS INTEGER) ORDER BY i) AS like_array, list(CAST(c AS INTEGER) ORDER BY i) AS comment_array,
+           list(CAST(s AS INTEGER) ORDER BY i) AS share_array,
+           CAST(coalesce(sum(l) FILTER (WHERE i < 7), 0) AS INTEGER) AS num_likes_7d,
+           CAST(sum(l) AS INTEGER) AS num_likes_30d, CAST(sum(c) AS INTEGER) AS num_comments_30d,
+           CAST(sum(s) AS INTEGER) AS num_shares_30d, DATE '2026-04-30' AS snapshot_date
+    FROM cells GROUP BY post_id
+"""
