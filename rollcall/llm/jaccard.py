@@ -89,6 +89,17 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys[new], ids[new], edges
 
 
+def cell_counts(elements: np.ndarray) -> bytes:
+    """How many elements of a set fall into each cell of the hash domain, about one cell for each.
+
+    What two sets' counts differ by in sum is never more than the number of
+    elements that only one of them has.
+    """
+    bits = min(max(len(elements).bit_length(), 6), 13)
+    cells = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
 def _set_sizes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +108,10 @@ def _set_sizes(size: int):
                 sets, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
                 sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(s)), dtype=np.uint64)]) for s in (1, 2)]
                 keys = [(x[first[1:]] - x[first[:-1]]).view(np.int64) for x in sums]
+                cells = [cell_counts(sets[first[i]:first[i + 1]]) for i in range(b - a)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(np.diff(first)), *map(pa.array, keys)],
-                    ["doc_id", "n_shingles", "key_a", "key_b"])
+                    [batch.column(0)[a:b], pa.array(np.diff(first)), *map(pa.array, keys), pa.array(cells, pa.binary())],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "cells"])
     return run
 
 
@@ -163,14 +175,32 @@ def _forest(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> pa.Table
     return pa.table({"u": u[u != v], "v": v[u != v]})
 
 
+def _sides(table: pa.Table) -> list[np.ndarray]:
+    """Rows of the two blocks of a pair; a block paired with itself is both."""
+    side = np.asarray(table["side"])
+    return [np.flatnonzero(side == s) for s in ((0, 1) if (side == 1).any() else (0, 0))]
+
+
+def _possible_links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Pairs of two blocks that the counts in their cells don't rule out, thinned like links."""
+        cells = [np.frombuffer(x.as_buffer(), np.uint8).astype(np.int16) for x in table["payload"]]
+        least = min(len(c) for c in cells)
+        cells = np.stack([c.reshape(least, -1).sum(1, dtype=np.int16) for c in cells])
+        ids, size = np.asarray(table["doc_id"]), np.asarray(table["n_shingles"])
+        left, right = _sides(table)
+        both = size[left][:, None] + size[right][None, :]
+        apart = np.array([np.abs(cells[right] - cells[i]).sum(1, dtype=np.int64) for i in left]).reshape(both.shape)
+        return _forest(ids[left], ids[right], apart * (100 + percent) <= (100 - percent) * both)
+    return run
+
+
 def _block_links(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         """Links between two blocks of one family, thinned to one edge for each document."""
-        data, offsets = string_buffers(table["text"])
+        data, offsets = string_buffers(table["payload"])
         sets, first = shingle_sets(data, offsets, size)
-        ids, side = np.asarray(table["doc_id"]), np.asarray(table["side"])
-        same = not (side == 1).any()
-        rows = [np.flatnonzero(side == s) for s in ((0, 0) if same else (0, 1))]
+        ids, rows = np.asarray(table["doc_id"]), _sides(table)
         left, right = ([sets[first[i]:first[i + 1]] for i in r] for r in rows)
         if not left or not right:
             return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
@@ -180,6 +210,35 @@ def _block_links(size: int, percent: int):
     return run
 
 
+def _in_blocks(members: DataFrame, payload: DataFrame, compare) -> DataFrame:
+    """Components that ``compare`` finds within families, looking at two blocks of one family at a time.
+
+    ``members`` has ``doc_id, component, band, n_shingles``, ``payload`` has
+    ``doc_id, payload``.  Blocks hold documents of one size band, and only those
+    of the same or neighbouring bands are paired.
+    """
+    blocks = saved(members.groupBy("component", "band").count().select(
+        "component", "band", F.ceil(F.col("count") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "blocks")
+    upper = blocks.select("component", (F.col("band") - 1).alias("band"), F.col("blocks").alias("above"))
+    lower = blocks.select("component", (F.col("band") + 1).alias("band"), F.col("blocks").alias("below"))
+    placed = members
+    for table, how in ((blocks, "inner"), (upper, "left"), (lower, "left")):
+        placed = placed.join(small(table), ["component", "band"], how)
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    pairs = F.expr("""concat(
+        transform(sequence(0, blocks - 1), b -> struct(band AS x, least(own, b) AS i, band AS y,
+                                                       greatest(own, b) AS j, int(own > b) AS side)),
+        if(above IS NULL, array(), transform(sequence(0, above - 1), b ->
+            struct(band AS x, own AS i, band + 1 AS y, b AS j, 0 AS side))),
+        if(below IS NULL, array(), transform(sequence(0, below - 1), b ->
+            struct(band - 1 AS x, b AS i, band AS y, own AS j, 1 AS side))))""")
+    placed = saved(placed.select("doc_id", "component", "n_shingles", pairs.alias("pairs")), "placed")
+    rows = payload.join(small(placed), "doc_id").select(
+        "doc_id", "component", "n_shingles", "payload", F.explode("pairs").alias("p")).select(
+        "doc_id", "component", "n_shingles", "payload", "p.*")
+    return components(rows.groupBy("component", "x", "i", "y", "j").applyInArrow(compare, "u long, v long"))
+
+
 def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id)`` for each row of ``documents``.
 
@@ -191,15 +250,18 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     null component.  Only ``doc_id`` and ``text`` are read.
 
     Documents with equal sets are one node.  Nodes that share a signature form
-    families; a family is split into blocks of about ``BLOCK_DOCUMENTS``, and
-    each pair of blocks whose sizes allow a link is compared in a task of its
-    own, so no family is ever gathered whole.
+    families, which counts of elements in cells then split up where they rule
+    links out.  What is left is compared exactly.  Both steps look at a family
+    in blocks of about ``BLOCK_DOCUMENTS``; each pair of blocks whose sizes
+    allow a link is a group of its own, so no family is ever gathered whole.
     """
     spark, bands = documents.sparkSession, Bands(percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(texts.mapInArrow(_set_sizes(shingle), "doc_id long, n_shingles long, key_a long, key_b long"), "sets")
+    sets = saved(texts.mapInArrow(_set_sizes(shingle), "doc_id long, n_shingles long, key_a long, "
+                                   "key_b long, cells binary"), "sets")
     known = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-    nodes = known.groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    nodes = known.groupBy("key_a", "key_b", "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n"), F.first("cells").alias("cells"))
     nodes = saved(nodes, "nodes")
 
     copies = small(saved(known.join(nodes.where("n > 1"), ["key_a", "key_b", "n_shingles"])
@@ -211,34 +273,20 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long")
     families = components(shared)
 
-    # Blocks hold documents of similar size, so most pairs of blocks can be left out.
     tops = bands.table(nodes.agg(F.max("n_shingles")).first()[0] or 1)[0]
     band = F.expr(f"aggregate(array({','.join(map(str, tops))}), 0, (n, t) -> n + int(t < n_shingles))")
-    members = saved(families.join(nodes, "node").select("node", "component", band.alias("band")), "members")
-    blocks = (members.groupBy("component", "band").count()
-              .withColumn("blocks", F.ceil(F.col("count") / BLOCK_DOCUMENTS).cast("int")).drop("count"))
-    upper = blocks.select("component", (F.col("band") - 1).alias("band"), F.col("blocks").alias("above"))
-    lower = blocks.select("component", (F.col("band") + 1).alias("band"), F.col("blocks").alias("below"))
-    placed = (members.join(blocks, ["component", "band"]).join(upper, ["component", "band"], "left")
-              .join(lower, ["component", "band"], "left")
-              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
-    pairs = F.expr("""concat(
-        transform(sequence(0, blocks - 1), b -> struct(band AS x, least(own, b) AS i, band AS y,
-                                                       greatest(own, b) AS j, int(own > b) AS side)),
-        if(above IS NULL, array(), transform(sequence(0, above - 1), b ->
-            struct(band AS x, own AS i, band + 1 AS y, b AS j, 0 AS side))),
-        if(below IS NULL, array(), transform(sequence(0, below - 1), b ->
-            struct(band - 1 AS x, b AS i, band AS y, own AS j, 1 AS side))))""")
-    placed = saved(placed.select(F.col("node").alias("doc_id"), "component", pairs.alias("pairs")), "blocks")
-    compared = (firsts.join(small(placed), "doc_id").dropDuplicates(["doc_id"])
-                .select("doc_id", "text", "component", F.explode("pairs").alias("p"))
-                .select("doc_id", "text", "component", "p.*"))
-    links = components(compared.groupBy("component", "x", "i", "y", "j")
-                       .applyInArrow(_block_links(shingle, percent), "u long, v long"))
+    named = nodes.select(F.col("node").alias("doc_id"), "n_shingles", band.alias("band"))
+
+    def members(found: DataFrame) -> DataFrame:
+        return saved(found.withColumnRenamed("node", "doc_id").join(named, "doc_id"), "members")
+
+    cells = nodes.select(F.col("node").alias("doc_id"), F.col("cells").alias("payload"))
+    possible = members(_in_blocks(members(families), cells, _possible_links(percent)))
+    links = _in_blocks(possible, firsts.withColumnRenamed("text", "payload"), _block_links(shingle, percent))
 
     linked = nodes.join(links, "node", "left").select(
         "key_a", "key_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    return (sets.join(linked.where("n_shingles > 0"), ["key_a", "key_b", "n_shingles"], "left")
+    return (sets.drop("cells").join(linked.where("n_shingles > 0"), ["key_a", "key_b", "n_shingles"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
