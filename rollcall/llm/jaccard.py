@@ -2,10 +2,10 @@
 
 Two sets with at least the wanted Jaccard similarity differ in a bounded number
 ``k`` of elements, which depends only on their sizes.  Sets are put into size
-bands; in each band the hash domain is cut into more than ``k`` partitions, so
-two similar sets agree on all elements of at least one partition.  The content
-of each partition is a signature, and similar sets share one.  No similar pair
-is missed, and every link is verified on the exact sets.
+bands; in each band the hash domain is cut into ``k + AGREEING`` partitions, so
+two similar sets agree on all elements of at least that many more than ``k``.  The content
+of each partition is a signature, and similar sets share ``AGREEING`` or more.
+No similar pair is missed, and every link is verified on the exact sets.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from rollcall.llm.arrays import deal, mix, shingle_sets, slices, string_buffers,
 from rollcall.llm.components import components
 from rollcall.llm.tables import bucket_count, saved, small
 
+AGREEING = 6
+PAIRED_GROUP = 32
 BLOCK_DOCUMENTS = 256
 COLUMNS_AT_ONCE = 4096
 
@@ -42,24 +44,24 @@ class Bands:
             low = tops[-1] + 1
         tops += [int(low / share)]
         differ = [int((1 - share) / (1 + share) * 2 * t) for t in tops]
-        parts = [1 if d == 0 else d + 3 for d in differ]
+        parts = [1 if d == 0 else d + AGREEING for d in differ]
         return np.array(tops), np.array(parts), np.array(differ)
 
 
-def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of many sets, and the row each belongs to.
+def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, ...]:
+    """PartEnum signatures of many sets, the row of each, and how many a similar set must share at least.
 
     A set takes part in its own size band and the next larger one.  Partitions
-    in which a set has no element give no signature, unless it has so many of
-    them that a similar set might agree with it only there.
+    in which a set has no element give no signature and lower that number,
+    unless it has so many of them that a similar set might agree only there.
     """
     size = np.diff(first)
     rows = np.flatnonzero(size)
     if not len(rows):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     tops, parts, differ = bands.table(int(size.max()))
     own = np.searchsorted(tops, size)
-    found, owners = [], []
+    found, owners, needs = [], [], []
     for step in (0, 1):
         band = own + step
         n = np.where(size > 0, parts[band], 0)
@@ -76,17 +78,42 @@ def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[n
         label = mix(part * np.uint64(1 << 20) + band[row].astype(np.uint64))
         found.append(mix(total + label)[use])
         owners.append(row[use])
-    return np.concatenate(found), np.concatenate(owners)
+        needs.append(np.maximum(n - differ[band] - empty, 1).astype(np.int64)[row[use]])
+    return np.concatenate(found), np.concatenate(owners), np.concatenate(needs)
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of equal keys its smallest id (keys and ids), and edges from the others to it."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    lead = ids[new][np.cumsum(new) - 1] if len(keys) else ids
-    edges = np.unique(np.stack([ids, lead], 1)[ids != lead], axis=0)
-    return keys[new], ids[new], edges
+def _groups(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows sorted by key and first value; with them each row's group start, place in the group and group size."""
+    order = np.lexsort((values[0], keys))
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    size = np.diff(np.append(new, len(keys)))
+    start = np.repeat(new, size)
+    return keys, *(v[order] for v in values), start, np.arange(len(keys)) - start, np.repeat(size, size)
+
+
+def shared_signatures(keys: np.ndarray, ids: np.ndarray, needs: np.ndarray) -> np.ndarray:
+    """Pairs of ids with equal keys as rows (larger, smaller, number of keys, number needed).
+
+    Up to ``PAIRED_GROUP`` ids with one key are paired with each other.  Of more,
+    each is tied to the smallest, whatever else the two share.
+    """
+    keys, ids, needs, start, at, size = _groups(keys, ids, needs)
+    few, many = size <= PAIRED_GROUP, (size > PAIRED_GROUP) & (at > 0)
+    found = [np.stack([ids[many], ids[start[many]], np.ones(many.sum(), np.int64), np.ones(many.sum(), np.int64)], 1)]
+    for back in range(1, PAIRED_GROUP):
+        x = np.flatnonzero(few & (at >= back))
+        found.append(np.stack([ids[x], ids[x - back], np.ones(len(x), np.int64), np.maximum(needs[x], needs[x - back])], 1))
+    found = np.concatenate(found)
+    found = found[found[:, 0] != found[:, 1]]
+    order = np.lexsort((found[:, 1], found[:, 0]))
+    found = found[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:, :2] != found[:-1, :2]).any(1)
+    at = np.flatnonzero(new)
+    if len(at):
+        found = np.column_stack([found[at, :2], np.add.reduceat(found[:, 2], at), np.minimum.reduceat(found[:, 3], at)])
+    return found
 
 
 def cell_counts(elements: np.ndarray) -> bytes:
@@ -122,25 +149,29 @@ def _signature_rows(size: int, bands: Bands, buckets: int):
             data, offsets = string_buffers(batch.column(1))
             for a, b in slices(offsets):
                 sets, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
-                keys, row = signatures(sets, first, bands)
-                keys, lead, edges = _stars(keys, ids[a:b][row])
-                near = edges.astype(np.int64).view(np.uint64)
-                for kind, (bucket, columns) in enumerate((deal(keys, buckets, lead),
-                                                          deal(near[:, 0], buckets, near[:, 1]))):
+                keys, row, needs = signatures(sets, first, bands)
+                keys, own, needs, start, at, _ = _groups(keys, ids[a:b][row], needs)
+                # Of a large group the first ones stand for all; the others are tied to its smallest id.
+                rest = at > PAIRED_GROUP
+                near = np.unique(np.stack([own[rest], own[start[rest]]], 1), axis=0)
+                for kind, (bucket, columns) in enumerate((
+                        deal(keys[~rest], buckets, own[~rest], needs[~rest].astype(np.uint8)),
+                        deal(near[:, 0].astype(np.uint64), buckets, near[:, 1], np.ones(len(near), np.uint8)))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), pa.array(np.full(len(bucket), kind, np.int32)), *columns],
-                        ["bucket", "kind", "keys", "ids"])
+                        ["bucket", "kind", "keys", "ids", "needs"])
     return run
 
 
 def _bucket_edges(table: pa.Table) -> pa.Table:
-    """Edges between the documents of a bucket that share a signature, and those found before."""
+    """Pairs of documents of a bucket that share signatures, and those tied before."""
     kind = np.asarray(table["kind"])
     fresh, known = (table.filter(pa.array(kind == k)) for k in (0, 1))
-    edges = _stars(unpack(fresh["keys"], np.uint64), unpack(fresh["ids"], np.int64))[2]
+    pairs = shared_signatures(unpack(fresh["keys"], np.uint64), unpack(fresh["ids"], np.int64),
+                              unpack(fresh["needs"], np.uint8).astype(np.int64))
     old = np.stack([unpack(known[c], np.int64) for c in ("keys", "ids")], 1)
-    edges = np.concatenate([edges, old])
-    return pa.table({"u": edges[:, 0], "v": edges[:, 1]})
+    pairs = np.concatenate([pairs, np.column_stack([old, np.ones_like(old)])])
+    return pa.table({c: pairs[:, i] for i, c in enumerate(("u", "v", "n", "needed"))})
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -269,9 +300,10 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     firsts = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     weight = known.agg(F.sum("n_shingles")).first()[0]
     packed = firsts.mapInArrow(_signature_rows(shingle, bands, bucket_count(spark, 4 * (weight or 0))),
-                               "bucket int, kind int, keys binary, ids binary")
-    shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long")
-    families = components(shared)
+                               "bucket int, kind int, keys binary, ids binary, needs binary")
+    shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long, n long, needed long")
+    families = components(shared.groupBy("u", "v").agg(F.sum("n").alias("n"), F.min("needed").alias("needed"))
+                          .where("n >= needed").select("u", "v"))
 
     tops = bands.table(nodes.agg(F.max("n_shingles")).first()[0] or 1)[0]
     band = F.expr(f"aggregate(array({','.join(map(str, tops))}), 0, (n, t) -> n + int(t < n_shingles))")

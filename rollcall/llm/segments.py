@@ -13,7 +13,7 @@ import numpy as np
 
 from rollcall.llm.arrays import span_hashes
 
-MOST_SEGMENTS = 1_500_000
+MOST_SEGMENTS = 600_000
 
 
 def spread(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
