@@ -40,3 +40,9 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date, name: str = "sna
 
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def every_day(report: DataFrame, start: dt.date, end: dt.date, name: str = "snapshot_date") -> DataFrame:
+    """A report with one row for each date of ``[start, end]``; dates without data have zeros."""
+    filled = calendar(report.sparkSession, start, end, name).join(report, name, "left")
+    return filled.fillna(0, [c for c in report.columns if c != name]).select(report.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import history as H
 from rollcall.operators import metrics as M
 from rollcall.operators.daily import trailing_totals as direct_totals
-from rollcall.plans.common import SPAN_END, SPAN_START, span_daily, span_events
+from rollcall.plans.common import SPAN_END, SPAN_START, every_day, span_daily, span_events
 from rollcall.sources import read_events
 from rollcall.sources.storage import read_partitioned, work_root, write_days
 from rollcall.spec import DEFAULT_SPEC, SAVES, VIEWS, ActivitySpec
@@ -102,10 +102,10 @@ def stickiness_ratio(spark: SparkSession, data_dir: str, start: dt.date = SPAN_S
                      end: dt.date = SPAN_END) -> DataFrame:
     """Per date: daily over monthly active users."""
     snaps = all_snapshots(spark, data_dir, start, end)
-    per_day = snaps.groupBy("snapshot_date").agg(
+    per_day = every_day(snaps.groupBy("snapshot_date").agg(
         F.sum("is_daily_active").cast("long").alias("dau"),
         F.sum("is_monthly_active").cast("long").alias("mau"),
-    )
+    ), start, end)
     return per_day.select(
         "snapshot_date", "dau", "mau",
         F.when(F.col("mau") > 0, F.col("dau") / F.col("mau")).cast("double").alias("stickiness"),
@@ -150,11 +150,11 @@ def snapshot_state_growth(spark: SparkSession, data_dir: str, start: dt.date = S
                           end: dt.date = SPAN_END) -> DataFrame:
     """Per date: snapshot rows, dormant rows and rows holding a full-length history."""
     snaps = all_snapshots(spark, data_dir, start, end)
-    return snaps.groupBy("snapshot_date").agg(
+    return every_day(snaps.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("snapshot_rows"),
         F.count_if(F.col("is_monthly_active") == 0).alias("dormant_rows"),
         F.count_if(F.size("activity_array") == DEFAULT_SPEC.retention).alias("full_rows"),
-    )
+    ), start, end)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, ds: dt.date = SPAN_END) -> DataFrame:
@@ -193,7 +193,7 @@ def report_direct_reconciliation(spark: SparkSession, data_dir: str, start: dt.d
     out = (report.select("snapshot_date", F.col("monthly_active_users").alias("mau_from_snapshot"),
                          F.col("num_likes_30d").alias("likes_30d_from_snapshot"))
            .join(mau, "snapshot_date", "full").join(likes, "snapshot_date", "full"))
-    out = out.select(
+    out = every_day(out, start, end).select(
         "snapshot_date",
         F.coalesce("mau_from_snapshot", F.lit(0)).cast("long").alias("mau_from_snapshot"),
         F.coalesce("mau_direct", F.lit(0)).cast("long").alias("mau_direct"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -40,14 +41,15 @@ def work_root(spark: SparkSession, name: str) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running storage jobs")
-        import tempfile
-
         base = tempfile.mkdtemp(prefix="rollcall-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return posixpath.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist; any other failure must not pass for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def partition_path(table: str, column: str, day: dt.date) -> str:
     return posixpath.join(table, f"{column}={day.isoformat()}")
 
@@ -87,16 +89,19 @@ def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(table)
 
 
-def read_day(spark: SparkSession, table: str, schema: T.StructType, column: str, day: dt.date) -> DataFrame:
+def read_day(spark: SparkSession, table: str, schema: T.StructType, column: str, day: dt.date,
+             required: bool = False) -> DataFrame:
     """One partition of a table, read from its own folder.
 
     Only that folder is listed, however many days the table holds.  A day
-    without a folder reads as no rows.
+    without a folder reads as no rows, unless it is ``required``.
     """
     try:
         return (spark.read.schema(schema).option("basePath", table)
                 .parquet(partition_path(table, column, day)))
-    except AnalysisException:
+    except AnalysisException as error:
+        if required or not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -133,15 +138,32 @@ def complete_days(spark: SparkSession, root: str, table_name: str) -> set[dt.dat
     try:
         markers = spark.read.schema(MARKER_SCHEMA).option("basePath", markers_path(root)).parquet(
             posixpath.join(markers_path(root), f"table_name={table_name}"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return set()
     return {r[0] for r in markers.select("day").distinct().collect()}
 
 
 def is_complete(spark: SparkSession, root: str, table_name: str, day: dt.date) -> bool:
-    """Whether the marker of ``table_name`` for ``day`` exists; resolving its folder runs no job."""
+    """Whether ``table_name`` has a marker for ``day`` that has not been withdrawn."""
     try:
-        spark.read.schema(MARKER_SCHEMA).parquet(_marker_path(root, table_name, day))
-    except AnalysisException:
+        marker = spark.read.schema(MARKER_SCHEMA).parquet(_marker_path(root, table_name, day))
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
-    return True
+    return not marker.isEmpty()
+
+
+def withdraw_days(spark: SparkSession, root: str, table_names: list[str], days: list[dt.date]) -> None:
+    """Replace the markers of days about to be changed by empty ones.
+
+    Until such a day is marked again it counts as incomplete, so a run that
+    fails halfway leaves no day that looks finished.
+    """
+    for name in table_names:
+        done = ({days[0]} if is_complete(spark, root, name, days[0]) else set()) if len(days) == 1 else (
+            complete_days(spark, root, name))
+        for day in sorted(done & set(days)):
+            _marker_rows(spark).limit(0).write.mode("overwrite").parquet(_marker_path(root, name, day))
