@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rollcall.llm.tables import saved, small
 
 DEGREE = 24
-ROUNDS = 8
+ROUNDS = 6
 BEAM = 200
-HOPS = 12
+HOPS = 8
 GROUP = 16
 
 
