@@ -66,13 +66,24 @@ def signup_to_first_activity(spark: SparkSession, data_dir: str, start: dt.date
 
 
 def activity_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with events timed after their first recorded deletion."""
+    """Accounts with events timed after their first recorded deletion.
+
+    Events are first counted by user and day, so a busy account is one row a
+    day in the join.  Single events are only compared on the day of deletion.
+    """
     deleted = read_accounts(spark, data_dir).where(F.col("status") == "deleted").groupBy("user_id").agg(
-        F.min("updated_at").alias("deleted_at"))
-    events = read_events(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "event_time")
-    after = events.join(deleted, "user_id").where(F.col("event_time") > F.col("deleted_at"))
+        F.min("updated_at").alias("deleted_at")).withColumn("deleted_on", F.to_date("deleted_at"))
+    events = read_events(spark, data_dir).where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_time", F.to_date("event_time").alias("day"))
+    per_day = events.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))
+    later = per_day.join(deleted, "user_id").where(F.col("day") > F.col("deleted_on"))
+    same_day = events.join(deleted.withColumn("day", F.col("deleted_on")), ["user_id", "day"]).where(
+        F.col("event_time") > F.col("deleted_at"))
+    columns = ["user_id", "deleted_at", "n", "last"]
+    after = later.select(columns).union(
+        same_day.select("user_id", "deleted_at", F.lit(1).alias("n"), F.col("event_time").alias("last")))
     return after.groupBy("user_id", "deleted_at").agg(
-        F.count(F.lit(1)).alias("events_after"), F.max("event_time").alias("last_event_time"))
+        F.sum("n").alias("events_after"), F.max("last").alias("last_event_time"))
 
 
 def current_account_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +118,14 @@ def report_excluding_service_accounts(spark: SparkSession, data_dir: str, start:
 
 # DuckDB statements of what some of these jobs return, over the raw tables.
 
+ACTIVITY_AFTER_DELETION_SQL = """
+    SELECT e.user_id, d.deleted_at, count(*) AS events_after, max(e.event_time) AS last_event_time
+    FROM activity_events e
+    JOIN (SELECT user_id, min(updated_at) AS deleted_at FROM user_accounts
+          WHERE status = 'deleted' GROUP BY user_id) d ON e.user_id = d.user_id AND e.event_time > d.deleted_at
+    GROUP BY e.user_id, d.deleted_at
+"""
+
 ORPHAN_ACTIVITY_USERS_SQL = """
     SELECT user_id, count(*) AS rows, min(event_date) AS first_event_date, max(event_date) AS last_event_date
     FROM activity_events

@@ -160,10 +160,9 @@ def snapshot_state_growth(spark: SparkSession, data_dir: str, start: dt.date = S
 def snapshot_diff(spark: SparkSession, data_dir: str, ds: dt.date = SPAN_END) -> DataFrame:
     """Users whose activity tier changed from ``ds - 1`` to ``ds``, or who are new on ``ds``."""
     yesterday = ds - dt.timedelta(days=1)
-    snaps = all_snapshots(spark, data_dir, SPAN_START, ds).where(F.col("snapshot_date") >= F.lit(yesterday))
-    tiers = M.activity_tiers(snaps)
-    prev = tiers.where(F.col("snapshot_date") == F.lit(yesterday)).select("user_id", F.col("tier").alias("previous_tier"))
-    cur = tiers.where(F.col("snapshot_date") == F.lit(ds)).select("user_id", F.col("tier").alias("current_tier"))
+    daily = span_daily(spark, data_dir, SPAN_START, ds)
+    prev, cur = (M.activity_tiers(H.snapshot_as_of(daily, day, SPAN_START)).select("user_id", F.col("tier").alias(name))
+                 for day, name in ((yesterday, "previous_tier"), (ds, "current_tier")))
     joined = cur.join(prev, "user_id", "left")
     return joined.where(F.col("previous_tier").isNull() | (F.col("previous_tier") != F.col("current_tier"))) \
                  .select("user_id", "previous_tier", "current_tier")

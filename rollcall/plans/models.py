@@ -7,6 +7,7 @@ table, which is itself read off the snapshot arrays.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -43,18 +44,23 @@ def _assembled(columns: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
 
 
-def churn_model_training(spark: SparkSession, data_dir: str, label_date: dt.date = LABEL_DATE,
-                         root: str | None = None) -> DataFrame:
+def _filled(features: DataFrame) -> DataFrame:
+    """Features without nulls; a user without history counts as idle for 31 days, not as active today."""
+    return features.fillna(31, subset=["days_since_active"]).fillna(0, subset=FEATURES)
+
+
+def churn_model_training(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train on labelled users with even ids, store the model, score every labelled user.
 
-    Features come only from history up to ``label_date``; the label is never
-    a feature.  Users with odd ids are held out for evaluation.
+    Features come only from history up to the ``label_date`` of each label; the
+    label is never a feature.  Users with odd ids are held out for evaluation.
     """
     root = root or work_root(spark, "churn")
-    labels = read_churn_labels(spark, data_dir).where(F.col("label_date") == F.lit(label_date))
-    feats = features_as_of(spark, data_dir, label_date).drop("snapshot_date")
-    table = labels.join(feats, "user_id", "left").fillna(0, subset=FEATURES).withColumn(
-        "label", F.col("churned").cast("double"))
+    labels = read_churn_labels(spark, data_dir)
+    dates = [r["label_date"] for r in labels.select("label_date").distinct().orderBy("label_date").collect()]
+    feats = reduce(DataFrame.unionByName, [features_as_of(spark, data_dir, d) for d in dates or [LABEL_DATE]])
+    table = _filled(labels.join(feats.withColumnRenamed("snapshot_date", "label_date"), ["user_id", "label_date"],
+                                "left")).withColumn("label", F.col("churned").cast("double"))
     train = table.where(F.col("user_id") % 2 == 0)
     pipeline = Pipeline(stages=[_assembled(FEATURES),
                                 GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=40,
@@ -72,7 +78,7 @@ def churn_risk_scoring(spark: SparkSession, data_dir: str, ds: dt.date = SPAN_EN
     churn_model_training(spark, data_dir, root=root)
     model = PipelineModel.load(f"{root}/churn_model")
     feats = features_as_of(spark, data_dir, ds)
-    scored = model.transform(feats.fillna(0, subset=FEATURES))
+    scored = model.transform(_filled(feats))
     risk = scored.select(
         "user_id", vector_to_array("probability")[1].cast("double").alias("churn_probability"),
         F.when(vector_to_array("probability")[1] >= 0.7, "high")
