@@ -154,8 +154,8 @@ def history_points(history: DataFrame, spec: ActivitySpec = DEFAULT_SPEC, keep_a
         spec.key,
         day_number(F.col(spec.snapshot_date)).alias("_snap"),
         (day_number(F.col(spec.snapshot_date)) - length + 1).alias(_FIRST),
-        F.posexplode(zipped).alias("_pos", "_vals"),
-    )
+        F.posexplode_outer(zipped).alias("_pos", "_vals"),
+    ).withColumn("_pos", F.coalesce("_pos", F.lit(0)))
     any_value = F.lit(False)
     for a in arrays:
         any_value = any_value | (F.col(f"_vals.{a}") > 0)

@@ -70,10 +70,13 @@ def write_days(df: DataFrame, table: str, column: str, days: list[dt.date], days
     untouched.  Dynamic overwrite cannot clear a day whose new result is empty,
     so the caller names the days that do have rows (usually known from a cheap
     aggregate over a date column) and every other day of ``days`` is then
-    overwritten with an empty partition.
+    overwritten with an empty partition.  Rows are brought together by date
+    first, with large dates split, so the number of files per date follows its
+    size and not the number of tasks.
     """
     day_list = sorted(set(days))
     (df.where(F.col(column).isin(day_list))
+       .hint("rebalance", F.col(column))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)
@@ -125,10 +128,13 @@ def mark_complete(spark: SparkSession, root: str, table_name: str, day: dt.date,
 
 def mark_days_complete(spark: SparkSession, root: str, table_names: list[str], days: list[dt.date]) -> None:
     """Record many (table, day) completions in one job, after their data is written."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(d).alias("day"))
-                                for t in table_names for d in days]))
-    markers = _marker_rows(spark).select("*", pairs.alias("_m")).select(
-        "completed_at", "rows_written", "_m.table_name", "_m.day")
+    _write_markers(_marker_rows(spark), root, [(t, d) for t in table_names for d in days])
+
+
+def _write_markers(marker: DataFrame, root: str, pairs: list[tuple[str, dt.date]]) -> None:
+    """Replace the markers of all (table, day) ``pairs`` by ``marker`` in one job."""
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(d).alias("day")) for t, d in pairs]))
+    markers = marker.select("*", each.alias("_m")).select("completed_at", "rows_written", "_m.table_name", "_m.day")
     (markers.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "day").parquet(markers_path(root)))
 
@@ -142,7 +148,7 @@ def complete_days(spark: SparkSession, root: str, table_name: str) -> set[dt.dat
         if not is_missing(error):
             raise
         return set()
-    return {r[0] for r in markers.select("day").distinct().collect()}
+    return {r[0] for r in markers.where("completed_at IS NOT NULL").select("day").distinct().collect()}
 
 
 def is_complete(spark: SparkSession, root: str, table_name: str, day: dt.date) -> bool:
@@ -153,17 +159,19 @@ def is_complete(spark: SparkSession, root: str, table_name: str, day: dt.date) -
         if not is_missing(error):
             raise
         return False
-    return not marker.isEmpty()
+    return not marker.where("completed_at IS NOT NULL").isEmpty()
 
 
 def withdraw_days(spark: SparkSession, root: str, table_names: list[str], days: list[dt.date]) -> None:
-    """Replace the markers of days about to be changed by empty ones.
+    """Replace the markers of days about to be changed by ones without a completion time.
 
     Until such a day is marked again it counts as incomplete, so a run that
     fails halfway leaves no day that looks finished.
     """
+    pairs = []
     for name in table_names:
         done = ({days[0]} if is_complete(spark, root, name, days[0]) else set()) if len(days) == 1 else (
             complete_days(spark, root, name))
-        for day in sorted(done & set(days)):
-            _marker_rows(spark).limit(0).write.mode("overwrite").parquet(_marker_path(root, name, day))
+        pairs += [(name, day) for day in sorted(done & set(days))]
+    if pairs:
+        _write_markers(_marker_rows(spark).withColumn("completed_at", F.lit(None).cast("timestamp")), root, pairs)
