@@ -14,6 +14,14 @@ def _pointed(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _is_done(edges: DataFrame) -> bool:
+    """Whether each node has one edge down to a node that has none: a forest of stars."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+                             F.struct(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))))
+    roles = edges.select(ends.alias("e")).groupBy("e.node").agg(F.sum("e.down").alias("down"), F.max("e.up").alias("up"))
+    return roles.where("down > 1 OR (down = 1 AND up = 1)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (u, v)``; the component is its smallest node.
 
@@ -25,15 +33,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = saved(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                   .distinct(), "edges")
-    while True:
+    while not _is_done(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _pointed(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lower = _pointed(large)
-        after = saved(lower.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        edges = saved(lower.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
                       .where("u != v").distinct(), "edges")
-        sums = [e.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first() for e in (edges, after)]
-        edges = after
-        if sums[0] == sums[1]:
-            break
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())

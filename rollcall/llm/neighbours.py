@@ -59,13 +59,19 @@ def _meetings(table: pa.Table) -> pa.Table:
 
 
 def _nearest(edges: DataFrame, most: int) -> DataFrame:
-    best = edges.groupBy("u", "v").agg(F.min("d").alias("d"))
+    """The ``most`` nearest ``v`` of each ``u``, and ``worst``: how near a further one must be to enter the list.
+
+    All steps share one shuffle by ``u``.  ``known`` tells which links ``edges`` had marked so.
+    """
+    best = edges.repartition("u").groupBy("u", "v").agg(F.min("d").alias("d"), F.max("known").alias("known"))
     rank = F.row_number().over(Window.partitionBy("u").orderBy("d", "v"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= most)
+    full = F.max(F.when(F.col("rank") == most, F.col("d"))).over(Window.partitionBy("u"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= most).withColumn(
+        "worst", F.coalesce(full, F.lit(float("inf"))))
 
 
 def neighbour_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
-    """``(u, v, d, rank)``: about ``DEGREE`` near neighbours of each row of ``vectors (node, vector)``.
+    """``(u, v, d, rank)`` and more: about ``DEGREE`` near neighbours of each row of ``vectors (node, vector)``.
 
     Nodes are distinct vectors of one length; ``d`` is the squared distance.
     Lists of popular nodes are cut to ``DEGREE`` incoming links a round, chosen
@@ -79,21 +85,19 @@ def neighbour_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
     start = vectors.withColumn("worst", F.lit(float("inf")))
     groups = [start.withColumn("place", F.pmod(F.xxhash64("node", F.lit(seed + i)), F.lit(max(1, n // GROUP))) * 2 + i)
               for i in (0, 1)]
-    edges = saved(_nearest(compare(groups[0].union(groups[1])), DEGREE), "graph")
+    edges = saved(_nearest(compare(groups[0].union(groups[1])).withColumn("known", F.lit(0)), DEGREE), "graph")
     for i in range(ROUNDS):
-        worst = edges.groupBy("u").agg(F.when(F.count("*") >= DEGREE, F.max("d")).otherwise(
-            F.lit(float("inf"))).alias("worst"))
-        ready = vectors.join(worst.withColumnRenamed("u", "node"), "node", "left").withColumn(
-            "worst", F.coalesce("worst", F.lit(float("inf"))))
+        worst = edges.where("rank = 1").select(F.col("u").alias("node"), "worst")
+        ready = vectors.join(worst, "node", "left").fillna(float("inf"), ["worst"])
         mixed = F.row_number().over(Window.partitionBy("v").orderBy(F.xxhash64("u", F.lit(i))))
         back = edges.withColumn("r", mixed).where(F.col("r") <= DEGREE).select(F.col("v").alias("place"), F.col("u").alias("node"))
         met = edges.select(F.col("u").alias("place"), F.col("v").alias("node")).union(back).union(
-            vectors.select(F.col("node").alias("place"), "node")).distinct()
+            vectors.select(F.col("node").alias("place"), "node")).repartition("node").distinct()
         found = compare(met.join(ready, "node"))
-        after = saved(_nearest(edges.select("u", "v", "d").union(found), DEGREE), "graph")
-        kept = after.join(edges, ["u", "v"], "left_semi").count()
-        edges = after
-        if kept >= 0.99 * edges.count():
+        edges = saved(_nearest(edges.select("u", "v", "d", F.lit(1).alias("known")).union(
+            found.withColumn("known", F.lit(0))), DEGREE), "graph")
+        kept, links = edges.agg(F.sum("known"), F.count("*")).first()
+        if (kept or 0) >= 0.99 * links:
             break
     return edges
 
@@ -123,12 +127,14 @@ def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> D
 
     beam = saved(measured(queries.select("query_id", F.col("start").alias("node"))).withColumn("hop", F.lit(0)), "beam")
     for hop in range(1, HOPS + 1):
-        step = (beam.where(F.col("hop") == hop - 1).join(graph.select(F.col("u").alias("node"), "v"), "node")
-                .select("query_id", F.col("v").alias("node")).distinct().join(beam, ["query_id", "node"], "left_anti"))
+        met = beam.where(F.col("hop") == hop - 1).join(graph.select(F.col("u").alias("node"), "v"), "node").select(
+            "query_id", F.col("v").alias("node"), F.lit(0).alias("known"))
+        step = (met.union(beam.select("query_id", "node", F.lit(1))).groupBy("query_id", "node")
+                .agg(F.max("known").alias("known")).where("known = 0").drop("known"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("d", "node"))
         beam = saved(beam.union(measured(step).withColumn("hop", F.lit(hop)))
                      .withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank"), "beam")
-        if not beam.where(F.col("hop") == hop).limit(1).count():
+        if beam.where(F.col("hop") == hop).isEmpty():
             break
     return beam.drop("hop")
 
