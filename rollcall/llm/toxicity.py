@@ -24,7 +24,7 @@ HEAD_BYTES = 4
 HEAD_SLOTS = 1 << 20
 DISCOUNT = 3.0
 PASSAGE_WORDS = 4
-PASSAGE_RANK = 0.97
+SHARPNESS = 16.0
 MODEL_WORDS = 1_000_000
 CALIBRATION_ROWS = 100_000
 
@@ -51,9 +51,9 @@ class ToxicityModel:
         """Mean log-likelihood ratio per word in each text's most toxic passages.
 
         A text is cut into passages of ``PASSAGE_WORDS`` words, each normalised
-        by its length; the result is the passage at rank ``PASSAGE_RANK`` of
-        the text, so that long texts are not judged by one odd word.  Texts
-        without words have 0.
+        by its length.  The result is a soft maximum of all passages: one is
+        enough in a text of any length, several add up.  Texts without words
+        have 0.
         """
         data, offsets = string_buffers(column)
         out = np.zeros(len(column))
@@ -71,9 +71,8 @@ class ToxicityModel:
             row = np.repeat(np.arange(b - a), count)
             own = start[row] + np.minimum((np.arange(len(row)) - first[row]) // PASSAGE_WORDS, passages[row] - 1)
             mean = np.bincount(own, ratio) / np.maximum(np.bincount(own), PASSAGE_WORDS)
-            mean = mean[np.lexsort((mean, np.repeat(np.arange(b - a), passages)))]
-            pick = start[:-1] + (PASSAGE_RANK * passages).astype(np.int64)
-            out[a:b] = np.where(count > 0, mean[np.minimum(pick, len(mean) - 1)], 0)
+            power = np.bincount(np.repeat(np.arange(b - a), passages), np.exp(SHARPNESS * mean), b - a)
+            out[a:b] = np.where(count > 0, np.log(np.maximum(power, 1e-300)) / SHARPNESS, 0)
         return out
 
     def score(self, column: pa.Array) -> np.ndarray:

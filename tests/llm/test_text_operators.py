@@ -147,6 +147,14 @@ def test_toxicity_on_held_out_rows(spark, labelled):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.scored(empty, model).collect())
 
 
+def test_one_insult_counts_in_a_long_text(spark, labelled):
+    model, r = toxicity.train(labelled, labelled.where("quality = 1").select("doc_id", "toxic")), random.Random(3)
+    words = [r.choice(WORDS) for _ in range(20_000)]
+    rows = [(0, " ".join(words)), (1, " ".join([*words[:9_000], "idiot", *words[9_000:]]))]
+    found = toxicity.scored(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["score"] >= 0.5 for r in found} == {0: False, 1: True}
+
+
 def test_quality_sample_keeps_good_texts(spark, labelled):
     kept = quality.keep_sampled(labelled, labelled.where("quality = 1 AND doc_id % 2 = 0")).collect()
     good = [r for r in kept if r["quality"]]
