@@ -1,10 +1,12 @@
 """Toxicity from two language models, one of toxic and one of ordinary text.
 
-Both are Kneser-Ney models of words.  A class keeps what its own count of a word
-exceeds a discount by.  What is taken off goes to the word's first bytes, so
+Both are models of single words.  A class keeps what its own count of a word
+exceeds a discount by.  The rest goes to the word's first bytes, so
 that variants of one expression help each other, and from there to all text.
-How that share is spread over single words is counted over all documents and
-is the same for both classes: a rare expression hardly moves the score.
+How a share is spread over the pairs or words below follows the counts of both
+classes together: a rare expression hardly moves the score.
+
+The models are stored tables, joined with the pairs of each text.
 """
 
 from __future__ import annotations
@@ -14,127 +16,113 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import fold_case, slices, span_hashes, string_buffers, word_bounds
+from rollcall.llm.arrays import fold_case, mix, slices, span_hashes, string_buffers, word_bounds
 from rollcall.llm.tables import saved, small
 
 HEAD_BYTES = 4
-HEAD_SLOTS = 1 << 20
+HEAD_SHIFT = 44
 DISCOUNT = 3.0
-PASSAGE_WORDS = 4
-SHARPNESS = 16.0
-MODEL_WORDS = 1_000_000
+SHARPNESS = 8.0
 CALIBRATION_ROWS = 100_000
-
-
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word, slot of its first bytes, and the first word of each row."""
-    starts, ends, first = word_bounds(data, offsets)
-    low = fold_case(data)
-    heads = span_hashes(low, starts, np.minimum(ends, starts + HEAD_BYTES))
-    return span_hashes(low, starts, ends), (heads >> np.uint64(44)).astype(np.int64), first
+CLASSES = ("toxic", "ordinary")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each known word and each word beginning, and the middle between the classes."""
+    """Log-likelihood ratios of pairs, words and word beginnings, and the middle between the classes.
 
-    words: np.ndarray
-    ratios: np.ndarray
-    head_ratios: np.ndarray
+    ``unseen`` is the ratio of words whose beginning is in no table.
+    """
+
+    pairs: DataFrame
+    words: DataFrame
+    heads: DataFrame
+    unseen: float
     middle: float = 0.0
     slope: float = 1.0
 
-    def strength(self, column: pa.Array) -> np.ndarray:
-        """Mean log-likelihood ratio per word in each text's most toxic passages.
 
-        A text is cut into passages of ``PASSAGE_WORDS`` words, each normalised
-        by its length.  The result is a soft maximum of all passages: one is
-        enough in a text of any length, several add up.  Texts without words
-        have 0.
-        """
-        data, offsets = string_buffers(column)
-        out = np.zeros(len(column))
-        for a, b in slices(offsets):
-            words, heads, first = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            if not len(words):
-                continue
-            ratio = self.head_ratios[heads]
-            if len(self.words):
-                at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-                ratio = np.where(self.words[at] == words, self.ratios[at], ratio)
-            count = np.diff(first)
-            passages = np.maximum(count // PASSAGE_WORDS, count > 0)
-            start = np.concatenate([[0], np.cumsum(passages)])
-            row = np.repeat(np.arange(b - a), count)
-            own = start[row] + np.minimum((np.arange(len(row)) - first[row]) // PASSAGE_WORDS, passages[row] - 1)
-            mean = np.bincount(own, ratio) / np.maximum(np.bincount(own), PASSAGE_WORDS)
-            power = np.bincount(np.repeat(np.arange(b - a), passages), np.exp(SHARPNESS * mean), b - a)
-            out[a:b] = np.where(count > 0, np.log(np.maximum(power, 1e-300)) / SHARPNESS, 0)
-        return out
-
-    def score(self, column: pa.Array) -> np.ndarray:
-        """Probability-like score from 0 to 1; 0.5 is the middle between the classes."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.strength(column) - self.middle), -50, 50)))
-
-
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of labelled rows: how often each occurs in toxic and in ordinary ones."""
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of each text in rows ``(key, text)``; ``first`` marks the one of the text's first word.
+
+    The upper bits of a word's hash are those of its first bytes.
+    """
+    low_bits = np.uint64((1 << HEAD_SHIFT) - 1)
     for batch in batches:
-        data, offsets = string_buffers(batch.column(0))
-        toxic = batch.column(1).to_numpy(zero_copy_only=False)
+        data, offsets = string_buffers(batch.column(1))
         for a, b in slices(offsets):
-            words, heads, first = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            key, index, code = np.unique(words, return_index=True, return_inverse=True)
-            label = np.repeat(toxic[a:b], np.diff(first))
-            counts = [np.bincount(code[label == c], minlength=len(key)).astype(np.int64) for c in (1, 0)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), heads[index], *counts)],
-                                             ["word", "head", "toxic", "ordinary"])
-
-
-def _total_counts(known: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each known word (kind 0) and each word beginning (kind 1) occurs in all documents."""
-        words, heads = np.zeros(len(known) + 1, np.int64), np.zeros(HEAD_SLOTS, np.int64)
-        for batch in batches:
-            data, offsets = string_buffers(batch.column(0))
-            for a, b in slices(offsets):
-                word, head, _ = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                at = np.searchsorted(known, word)
-                at[known[np.minimum(at, len(known) - 1)] != word] = len(known)
-                words += np.bincount(at, minlength=len(words))
-                heads += np.bincount(head, minlength=HEAD_SLOTS)
-        for kind, count in enumerate((words[:-1], heads)):
-            used = np.flatnonzero(count)
+            part = fold_case(data[offsets[a]:offsets[b]])
+            starts, ends, first = word_bounds(part, offsets[a:b + 1] - offsets[a])
+            heads = span_hashes(part, starts, np.minimum(ends, starts + HEAD_BYTES))
+            words = (heads & ~low_bits) | (span_hashes(part, starts, ends) & low_bits)
+            row = np.repeat(np.arange(b - a), np.diff(first))
+            begins = np.arange(len(words)) == first[row]
+            before = np.zeros(len(words), np.uint64)
+            pairs = mix(mix(before + np.uint64(1)) + words)
+            at = np.unique(mix(pairs + row.astype(np.uint64)), return_index=True)[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(used), kind, np.int32)), pa.array(used), pa.array(count[used])],
-                ["kind", "at", "total"])
-    return run
+                [batch.column(0).take(pa.array(row[at] + a)), pa.array(pairs[at].view(np.int64)),
+                 pa.array(words[at].view(np.int64)), pa.array(begins[at].astype(np.int32))],
+                ["key", "pair", "word", "first"])
+
+
+def _head() -> Column:
+    return F.shiftrightunsigned("word", HEAD_SHIFT)
+
+
+def _taken_off(suffix: str = "") -> list[Column]:
+    """What the discount takes off each class: its count in the next level."""
+    return [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(c + suffix) for c in CLASSES]
 
 
-def fit_words(word: np.ndarray, head: np.ndarray, counts: tuple[np.ndarray, np.ndarray],
-              head_counts: tuple[np.ndarray, np.ndarray], sizes: tuple[float, float],
-              word_total: np.ndarray, head_total: np.ndarray) -> ToxicityModel:
-    """The two class models as log ratios.
+def _shares(level: DataFrame, above: list[Column]) -> DataFrame:
+    """Each class's probability, as a multiple of that in both together, given that of the level above."""
+    own = [F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col("total") for c in CLASSES]
+    return level.withColumns({f"{c}_share": o + a for c, o, a in zip(CLASSES, own, above)})
 
-    ``counts`` are of known words, ``head_counts`` of all words by beginning,
-    each for toxic and ordinary text of ``sizes`` words.  The ordinary counts
-    are scaled to the size of the toxic ones, so both classes discount alike.
+
+def _below(level: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Shares in a level whose rows have their parents' ``key``."""
+    above = [f"{c}_above" for c in CLASSES]
+    parents = parents.select(key, *[F.col(f"{c}_share").alias(a) for c, a in zip(CLASSES, above)])
+    return _shares(level.join(small(parents), key), [F.col(a) for a in above])
+
+
+def _ratios(level: DataFrame, key: str) -> DataFrame:
+    """Log ratios of those that have a count of their own; others are judged by the level above."""
+    return saved(level.where(F.greatest(*CLASSES) > DISCOUNT).select(
+        key, F.log(F.col("toxic_share") / F.col("ordinary_share")).alias(f"{key}_ratio")), f"{key}_ratios")
+
+
+def fit(texts: DataFrame) -> ToxicityModel:
+    """Both models from ``texts (toxic, text)``; a text counts once for each of its pairs.
+
+    Ordinary counts are scaled to the size of the toxic text, so both classes
+    discount alike.
     """
-    size, all_words = max(sizes[0], 1.0), max(head_total.sum(), 1)
-    known, unseen = [], []
-    for c in (0, 1):
-        scale = size / max(sizes[c], 1.0)
-        own = np.maximum(counts[c] * scale - DISCOUNT, 0)
-        left = head_counts[c] * scale - np.bincount(head, own, HEAD_SLOTS)
-        of_head = np.maximum(left - DISCOUNT, 0)
-        spread = of_head / np.maximum(head_total, 1) + (np.maximum(left - of_head, 0).sum() + 1) / all_words
-        known.append(own / np.maximum(word_total, 1) + spread[head])
-        unseen.append(spread)
-    order = np.argsort(word)
-    return ToxicityModel(word[order], np.log(known[0] / known[1])[order], np.log(unseen[0] / unseen[1]))
+    sizes = texts.agg(*[F.sum(F.when(F.col("toxic") == c, F.octet_length("text"))) for c in (1, 0)]).first()
+    scale = max(sizes[0] or 0, 1) / max(sizes[1] or 0, 1)
+    counts = (texts.select("toxic", "text").mapInArrow(_text_pairs, "key int, pair long, word long, first int")
+              .groupBy("word", "pair").agg(F.sum("key").cast("double").alias("toxic"),
+                                           (F.sum(1 - F.col("key")) * scale).alias("ordinary"))
+              .withColumn("total", F.col("toxic") + F.col("ordinary")))
+    # Pairs without a count of their own matter only by what they add to their word.
+    known, total = F.when(F.greatest(*CLASSES) > DISCOUNT, F.col("pair")), F.sum("total").alias("total")
+    pairs = saved(counts.withColumn("pair", known).groupBy("word", "pair")
+                  .agg(*[F.sum(c).alias(c) for c in CLASSES], total, *_taken_off("_off")), "pairs")
+    words = saved(pairs.groupBy("word").agg(*[F.sum(f"{c}_off").alias(c) for c in CLASSES], total), "words")
+    heads = saved(words.groupBy(_head().alias("head")).agg(*_taken_off(), total), "heads")
+    rest = heads.agg(*_taken_off(), total).first()
+    base = [((rest[c] or 0) + 1) / max(rest["total"] or 0, 1) for c in CLASSES]
+
+    heads = saved(_shares(heads, [F.lit(x) for x in base]), "head_shares")
+    words = saved(_below(words.withColumn("head", _head()), heads, "head"), "word_shares")
+    pairs = _below(pairs.where("pair IS NOT NULL"), words, "word")
+    return ToxicityModel(_ratios(pairs, "pair"), _ratios(words, "word"), _ratios(heads, "head"),
+                         float(np.log(base[0] / base[1])))
 
 
 def calibrated(model: ToxicityModel, strength: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -158,50 +146,44 @@ def calibrated(model: ToxicityModel, strength: np.ndarray, toxic: np.ndarray) ->
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit both models on the rows of ``labels (doc_id, toxic)``; null or other labels are ignored.
 
-    Words of at most ``MODEL_WORDS`` expressions are modelled one by one, the
-    most frequent first; others count by their beginning.  A fifth of the rows,
-    at most ``CALIBRATION_ROWS``, is kept out of the counts to set the middle.
-    Counts of word totals cover all documents.
+    A fifth of the rows is kept out of the counts to set the middle, by at most
+    ``CALIBRATION_ROWS`` of them.
     """
-    spark = documents.sparkSession
     labels = saved(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
                    .agg(F.max("toxic").cast("int").alias("toxic"))
                    .withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "labels")
     rows = documents.select("doc_id", "text").join(small(labels), "doc_id").select("text", "toxic", "aside", "doc_id")
-    counts = saved(rows.where("NOT aside").select("text", "toxic")
-                   .mapInArrow(_class_counts, "word long, head long, toxic long, ordinary long")
-                   .groupBy("word", "head").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
-                   "words")
-    sizes = [float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("ordinary")).first()]
-    heads = counts.groupBy("head").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
-    head_counts = [np.zeros(HEAD_SLOTS), np.zeros(HEAD_SLOTS)]
-    for array, name in zip(head_counts, ("toxic", "ordinary")):
-        array[heads["head"].to_numpy(np.int64)] = heads[name].to_numpy(float)
-    scale = sizes[0] / max(sizes[1], 1.0)
-    known = (counts.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") * scale > DISCOUNT))
-             .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(MODEL_WORDS).toPandas())
-    word = known["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    totals = [np.zeros(len(word)), np.zeros(HEAD_SLOTS)]
-    total = (documents.select("text").mapInArrow(_total_counts(word[order]), "kind int, at long, total long")
-             .groupBy("kind", "at").agg(F.sum("total").alias("total")).toPandas())
-    for kind in (0, 1):
-        part = total[total["kind"] == kind]
-        totals[kind][part["at"].to_numpy(np.int64)] = part["total"].to_numpy(float)
-    own = [known[c].to_numpy(float)[order] for c in ("toxic", "ordinary")]
-    model = fit_words(word[order], known["head"].to_numpy(np.int64)[order], own, head_counts, sizes, *totals)
-
-    aside = scored(rows.where("aside"), model, "strength").select("strength", "toxic", "doc_id")
-    kept = aside.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS).toPandas()
+    model = fit(rows.where("NOT aside"))
+    aside = rows.where("aside").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS)
+    kept = scored(aside, model, "strength").select("strength", "toxic").toPandas()
     return calibrated(model, kept["strength"].to_numpy(float), kept["toxic"].to_numpy() == 1)
 
 
-def scored(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """``documents`` with a double column ``score`` or ``strength`` computed from each whole ``text``."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _strengths(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(key, strength)`` for each different text with words in ``texts (key, text)``.
+
+    The strength is a soft maximum of the log-likelihood ratios of all pairs:
+    one toxic expression is enough in a text of any length, several add up.
+    Copies of a text share a key and are averaged.
+    """
+    pairs = texts.mapInArrow(_text_pairs, "key long, pair long, word long, first int").withColumn("head", _head())
+    for table, key in ((model.pairs, "pair"), (model.words, "word"), (model.heads, "head")):
+        pairs = pairs.join(small(table), key, "left")
+    ratio = F.coalesce("pair_ratio", "word_ratio", "head_ratio", F.lit(model.unseen))
+    return pairs.groupBy("key").agg(
+        (F.log(F.sum(F.exp(SHARPNESS * ratio)) / F.sum("first")) / SHARPNESS).alias("strength"))
 
-    @F.arrow_udf("double")
-    def of(text: pa.Array) -> pa.Array:
-        return pa.array(getattr(shared.value, column)(text))
 
-    return documents.withColumn(column, of("text"))
+def scored(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """``documents`` with a double column ``score`` or ``strength`` computed from each whole ``text``.
+
+    The score is from 0 to 1; 0.5 is the middle between the classes.  Texts
+    without words have a strength of 0.
+    """
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    found = small(saved(_strengths(documents.select(key.alias("key"), "text"), model), "strengths"))
+    strength = F.coalesce("_strength", F.lit(0.0))
+    away = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), model.slope * (strength - model.middle)))
+    return (documents.withColumn("_key", key).join(found.toDF("_key", "_strength"), "_key", "left")
+            .withColumn(column, strength if column == "strength" else 1 / (1 + F.exp(-away)))
+            .drop("_key", "_strength"))

@@ -155,6 +155,16 @@ def test_one_insult_counts_in_a_long_text(spark, labelled):
     assert {r["doc_id"]: r["score"] >= 0.5 for r in found} == {0: False, 1: True}
 
 
+def test_toxicity_does_not_depend_on_broadcast_tables(spark, labelled, monkeypatch):
+    def scores():
+        model = toxicity.train(labelled, labelled.select("doc_id", "toxic"))
+        return {r["doc_id"]: r["score"] for r in toxicity.scored(labelled, model).collect()}
+
+    expected = scores()
+    monkeypatch.setattr(toxicity, "small", lambda table: table)
+    assert scores() == pytest.approx(expected)
+
+
 def test_quality_sample_keeps_good_texts(spark, labelled):
     kept = quality.keep_sampled(labelled, labelled.where("quality = 1 AND doc_id % 2 = 0")).collect()
     good = [r for r in kept if r["quality"]]
