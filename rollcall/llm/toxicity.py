@@ -1,7 +1,9 @@
 """Toxicity from two language models, one of toxic and one of ordinary text.
 
-Both are models of single words.  A class keeps what its own count of a word
-exceeds a discount by.  The rest goes to the word's first bytes, so
+Both are Kneser-Ney models of a word and the one before it.  A class keeps what
+its own count of a pair exceeds a discount by.  What is taken off, which grows
+with the number of different words before a word, is the count of the single
+word.  That is discounted in turn: the rest goes to the word's first bytes, so
 that variants of one expression help each other, and from there to all text.
 How a share is spread over the pairs or words below follows the counts of both
 classes together: a rare expression hardly moves the score.
@@ -60,7 +62,7 @@ def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (heads & ~low_bits) | (span_hashes(part, starts, ends) & low_bits)
             row = np.repeat(np.arange(b - a), np.diff(first))
             begins = np.arange(len(words)) == first[row]
-            before = np.zeros(len(words), np.uint64)
+            before = np.where(begins, np.uint64(0), np.roll(words, 1))
             pairs = mix(mix(before + np.uint64(1)) + words)
             at = np.unique(mix(pairs + row.astype(np.uint64)), return_index=True)[1]
             yield pa.RecordBatch.from_arrays(

@@ -165,6 +165,19 @@ def test_toxicity_does_not_depend_on_broadcast_tables(spark, labelled, monkeypat
     assert scores() == pytest.approx(expected)
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    """Made-up texts that all have the same two words; only in one order are they toxic."""
+    r, rows = random.Random(4), []
+    for i in range(600):
+        words = [r.choice(WORDS[2:]) for _ in range(40)]
+        words[20:22] = WORDS[:2] if i % 2 else WORDS[1::-1]
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.where("doc_id < 400").select("doc_id", "toxic"))
+    held = toxicity.scored(table.where("doc_id >= 400"), model).collect()
+    assert sum((r["score"] >= 0.5) == r["toxic"] for r in held) >= 0.95 * len(held)
+
+
 def test_quality_sample_keeps_good_texts(spark, labelled):
     kept = quality.keep_sampled(labelled, labelled.where("quality = 1 AND doc_id % 2 = 0")).collect()
     good = [r for r in kept if r["quality"]]
