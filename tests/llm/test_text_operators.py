@@ -81,6 +81,15 @@ def test_contained_items(spark, documents):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, 1) for d in expected} and expected
 
 
+def test_short_items_inside_longer_documents(spark):
+    texts = ["well, one Small answer: here and there", "small answer", "answer small as it may be", "answer", None]
+    items = spark.createDataFrame([(1, "Small answer"), (2, "here"), (3, "one small answer here")], "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contained_items(table, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (0, 2), (0, 3), (1, 1)}
+    assert {r["doc_id"] for r in decontaminate.without_items(table, items).collect()} == {2, 3, 4}
+
+
 def test_tokens_read_back(spark, documents, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(documents, path, f"{workdir}/tokens")
