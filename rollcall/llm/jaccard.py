@@ -1,4 +1,4 @@
-"""Groups of documents whose word shingles overlap, found with PartEnum signatures.
+"""Groups of documents whose word shingles overlap, found by shared partitions.
 
 Two sets with at least the wanted Jaccard similarity differ in a bounded number
 ``k`` of elements, which depends only on their sizes.  Sets are put into size
@@ -49,7 +49,7 @@ class Bands:
 
 
 def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, ...]:
-    """PartEnum signatures of many sets, the row of each, and how many a similar set must share at least.
+    """Partition signatures of many sets, the row of each, and how many a similar set must share at least.
 
     A set takes part in its own size band and the next larger one.  Partitions
     in which a set has no element give no signature and lower that number,
