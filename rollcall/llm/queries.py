@@ -8,7 +8,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontaminate, jaccard, neighbours, pieces, quality, repeats, token_files, toxicity, url_templates
+from rollcall.llm import (decontaminate, exact_search, infill, jaccard, neighbours, pieces, quality, repeats, token_files,
+                          toxicity, url_templates)
 from rollcall.sources.storage import work_root
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -83,3 +84,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = pieces.encoded(documents, tokenizer_file("piece_bpe_32k.model"))
     return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                         F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widths and checksums of all documents as fill-in-the-middle texts, and of the texts restored from these."""
+    cut = infill.fill_in_middle(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five largest inner products of every fiftieth embedding with all others."""
+    return exact_search.largest_products(table(spark, data_dir, "embeddings"))
