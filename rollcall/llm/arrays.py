@@ -120,7 +120,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     count = np.diff(first)
     step = np.uint64(0xD1342543DE82EF95)
     joined = np.zeros(len(words), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         joined[:len(words) - j] = joined[:len(words) - j] * step + words[j:]
     joined = mix(joined)
     keep = np.zeros(len(words) + 1, np.int32)

@@ -6,6 +6,11 @@ bands; in each band the hash domain is cut into ``k + AGREEING`` partitions, so
 two similar sets agree on all elements of at least that many more than ``k``.  The content
 of each partition is a signature, and similar sets share ``AGREEING`` or more.
 No similar pair is missed, and every link is verified on the exact sets.
+
+Passages that very many documents have fill some partitions alone.  A set leaves
+out its most frequent signatures, always fewer than a similar set must share.
+Frequencies order signatures alike for all sets, so what two similar sets still
+share is their rarer ones, and a common passage ties no documents together.
 """
 
 from __future__ import annotations
@@ -23,7 +28,9 @@ from rollcall.llm.arrays import deal, mix, shingle_sets, slices, string_buffers,
 from rollcall.llm.components import components
 from rollcall.llm.tables import bucket_count, saved, small
 
-AGREEING = 6
+AGREEING = 40
+FREQUENT = 1_000_000      # signatures whose frequency is known to every task
+COUNTED_AT_ONCE = 2_000_000
 PAIRED_GROUP = 32
 BLOCK_DOCUMENTS = 256
 COLUMNS_AT_ONCE = 4096
@@ -48,8 +55,33 @@ class Bands:
         return np.array(tops), np.array(parts), np.array(differ)
 
 
-def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, ...]:
-    """Partition signatures of many sets, the row of each, and how many a similar set must share at least.
+@dataclass(frozen=True)
+class Frequencies:
+    """How often the most frequent signatures occur; the others count 0."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+    def left_out(self, keys: np.ndarray, rows: np.ndarray, needs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which signatures their sets leave out, and how many the set of each leaves out."""
+        count = self.of(keys)
+        often = np.flatnonzero(count)
+        often = often[np.lexsort((keys[often], -count[often], rows[often]))]
+        place = np.arange(len(often)) - np.searchsorted(rows[often], rows[often])
+        out = np.zeros(len(keys), bool)
+        out[often[place < needs[often] - 1]] = True
+        return out, np.bincount(rows, out, rows.max(initial=-1) + 1).astype(np.int64)[rows]
+
+
+def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands,
+               known: Frequencies | None = None) -> tuple[np.ndarray, ...]:
+    """Partition signatures of many sets, the row of each, how many a similar set must share, and how many are left out.
 
     A set takes part in its own size band and the next larger one.  Partitions
     in which a set has no element give no signature and lower that number,
@@ -58,10 +90,10 @@ def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[n
     size = np.diff(first)
     rows = np.flatnonzero(size)
     if not len(rows):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     tops, parts, differ = bands.table(int(size.max()))
     own = np.searchsorted(tops, size)
-    found, owners, needs = [], [], []
+    found = []
     for step in (0, 1):
         band = own + step
         n = np.where(size > 0, parts[band], 0)
@@ -76,10 +108,11 @@ def signatures(elements: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[n
         empty = np.bincount(row, count == 0, len(size))
         use = (count > 0) | (empty >= n - differ[band])[row]
         label = mix(part * np.uint64(1 << 20) + band[row].astype(np.uint64))
-        found.append(mix(total + label)[use])
-        owners.append(row[use])
-        needs.append(np.maximum(n - differ[band] - empty, 1).astype(np.int64)[row[use]])
-    return np.concatenate(found), np.concatenate(owners), np.concatenate(needs)
+        keys, row = mix(total + label)[use], row[use]
+        need = np.maximum(n - differ[band] - empty, 1).astype(np.int64)[row]
+        out, dropped = known.left_out(keys, row, need) if known else (np.zeros(len(keys), bool), np.zeros_like(row))
+        found.append((keys[~out], row[~out], need[~out], dropped[~out]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _groups(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -92,18 +125,20 @@ def _groups(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys, *(v[order] for v in values), start, np.arange(len(keys)) - start, np.repeat(size, size)
 
 
-def shared_signatures(keys: np.ndarray, ids: np.ndarray, needs: np.ndarray) -> np.ndarray:
+def shared_signatures(keys: np.ndarray, ids: np.ndarray, needs: np.ndarray, dropped: np.ndarray) -> np.ndarray:
     """Pairs of ids with equal keys as rows (larger, smaller, number of keys, number needed).
 
     Up to ``PAIRED_GROUP`` ids with one key are paired with each other.  Of more,
     each is tied to the smallest, whatever else the two share.
     """
-    keys, ids, needs, start, at, size = _groups(keys, ids, needs)
+    keys, ids, needs, dropped, start, at, size = _groups(keys, ids, needs, dropped)
     few, many = size <= PAIRED_GROUP, (size > PAIRED_GROUP) & (at > 0)
     found = [np.stack([ids[many], ids[start[many]], np.ones(many.sum(), np.int64), np.ones(many.sum(), np.int64)], 1)]
     for back in range(1, PAIRED_GROUP):
         x = np.flatnonzero(few & (at >= back))
-        found.append(np.stack([ids[x], ids[x - back], np.ones(len(x), np.int64), np.maximum(needs[x], needs[x - back])], 1))
+        # Of what two sets share, no more is missing than one of them left out.
+        need = np.maximum(needs[x], needs[x - back]) - np.maximum(dropped[x], dropped[x - back])
+        found.append(np.stack([ids[x], ids[x - back], np.ones(len(x), np.int64), np.maximum(need, 1)], 1))
     found = np.concatenate(found)
     found = found[found[:, 0] != found[:, 1]]
     order = np.lexsort((found[:, 1], found[:, 0]))
@@ -142,24 +177,53 @@ def _set_sizes(size: int):
     return run
 
 
-def _signature_rows(size: int, bands: Bands, buckets: int):
+def _repeated_signatures(size: int, bands: Bands):
+    """Signatures that occur three times and more in a stretch of rows, with their number there."""
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.uint64), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys[n > 2].view(np.int64)), pa.array(n[n > 2])], ["key", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            data, offsets = string_buffers(batch.column(1))
+            for a, b in slices(offsets):
+                sets, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
+                parts.append(signatures(sets, first, bands)[0])
+                if sum(map(len, parts)) > COUNTED_AT_ONCE:
+                    yield counted(parts)
+                    parts = []
+        yield counted(parts)
+    return run
+
+
+def _frequencies(texts: DataFrame, size: int, bands: Bands) -> Frequencies:
+    """Frequencies of at most ``FREQUENT`` signatures.  They decide how fast links are found, not which."""
+    counts = texts.mapInArrow(_repeated_signatures(size, bands), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    most = counts.where(F.col("n") > PAIRED_GROUP).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    keys, n = np.asarray(most["key"]).astype(np.int64).view(np.uint64), np.asarray(most["n"]).astype(np.int64)
+    order = np.argsort(keys)
+    return Frequencies(keys[order], n[order])
+
+
+def _signature_rows(size: int, bands: Bands, buckets: int, known: Frequencies):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = string_buffers(batch.column(1))
             for a, b in slices(offsets):
                 sets, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
-                keys, row, needs = signatures(sets, first, bands)
-                keys, own, needs, start, at, _ = _groups(keys, ids[a:b][row], needs)
+                keys, row, needs, dropped = signatures(sets, first, bands, known)
+                keys, own, needs, dropped, start, at, _ = _groups(keys, ids[a:b][row], needs, dropped)
                 # Of a large group the first ones stand for all; the others are tied to its smallest id.
                 rest = at > PAIRED_GROUP
                 near = np.unique(np.stack([own[rest], own[start[rest]]], 1), axis=0)
                 for kind, (bucket, columns) in enumerate((
-                        deal(keys[~rest], buckets, own[~rest], needs[~rest].astype(np.uint8)),
-                        deal(near[:, 0].astype(np.uint64), buckets, near[:, 1], np.ones(len(near), np.uint8)))):
+                        deal(keys[~rest], buckets, own[~rest], needs[~rest].astype(np.uint8), dropped[~rest].astype(np.uint8)),
+                        deal(near[:, 0].astype(np.uint64), buckets, near[:, 1], *[np.ones(len(near), np.uint8)] * 2))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), pa.array(np.full(len(bucket), kind, np.int32)), *columns],
-                        ["bucket", "kind", "keys", "ids", "needs"])
+                        ["bucket", "kind", "keys", "ids", "needs", "dropped"])
     return run
 
 
@@ -168,7 +232,7 @@ def _bucket_edges(table: pa.Table) -> pa.Table:
     kind = np.asarray(table["kind"])
     fresh, known = (table.filter(pa.array(kind == k)) for k in (0, 1))
     pairs = shared_signatures(unpack(fresh["keys"], np.uint64), unpack(fresh["ids"], np.int64),
-                              unpack(fresh["needs"], np.uint8).astype(np.int64))
+                              *(unpack(fresh[c], np.uint8).astype(np.int64) for c in ("needs", "dropped")))
     old = np.stack([unpack(known[c], np.int64) for c in ("keys", "ids")], 1)
     pairs = np.concatenate([pairs, np.column_stack([old, np.ones_like(old)])])
     return pa.table({c: pairs[:, i] for i, c in enumerate(("u", "v", "n", "needed"))})
@@ -263,8 +327,10 @@ def _in_blocks(members: DataFrame, payload: DataFrame, compare) -> DataFrame:
             struct(band AS x, own AS i, band + 1 AS y, b AS j, 0 AS side))),
         if(below IS NULL, array(), transform(sequence(0, below - 1), b ->
             struct(band - 1 AS x, b AS i, band AS y, own AS j, 1 AS side))))""")
-    placed = saved(placed.select("doc_id", "component", "n_shingles", pairs.alias("pairs")), "placed")
-    rows = payload.join(small(placed), "doc_id").select(
+    placed = placed.select("doc_id", "component", "n_shingles", pairs.alias("pairs"))
+    # Few documents are in a family; only their payload moves.
+    wanted = payload.join(small(members.select("doc_id")), "doc_id", "left_semi")
+    rows = wanted.join(placed, "doc_id").select(
         "doc_id", "component", "n_shingles", "payload", F.explode("pairs").alias("p")).select(
         "doc_id", "component", "n_shingles", "payload", "p.*")
     return components(rows.groupBy("component", "x", "i", "y", "j").applyInArrow(compare, "u long, v long"))
@@ -299,8 +365,8 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
                          .where("doc_id != node").select("doc_id", "node").distinct(), "copies"))
     firsts = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     weight = known.agg(F.sum("n_shingles")).first()[0]
-    packed = firsts.mapInArrow(_signature_rows(shingle, bands, bucket_count(spark, 4 * (weight or 0))),
-                               "bucket int, kind int, keys binary, ids binary, needs binary")
+    packed = firsts.mapInArrow(_signature_rows(shingle, bands, bucket_count(spark, 4 * (weight or 0)), _frequencies(firsts, shingle, bands)),
+                               "bucket int, kind int, keys binary, ids binary, needs binary, dropped binary")
     shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long, n long, needed long")
     families = components(shared.groupBy("u", "v").agg(F.sum("n").alias("n"), F.min("needed").alias("needed"))
                           .where("n >= needed").select("u", "v"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.sources.storage import work_root
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 BUCKET_BYTES = 16 << 20
 
 
@@ -23,12 +27,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcasting if it has at most ``most`` rows.
+def _width(name: str, kind: T.DataType) -> Column:
+    """About how many bytes a column's value takes; elements of a list count 8 for each of their fields."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(name)
+    elif isinstance(kind, T.ArrayType):
+        size = F.size(name) * 8 * (len(kind.elementType) if isinstance(kind.elementType, T.StructType) else 1)
+    else:
+        size = F.lit(8)
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
+def small(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``rows`` rows and about ``size`` bytes.
 
     A larger one is returned as it is and joined by a shuffle.
     """
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+    width = reduce(Column.__add__, [_width(f.name, f.dataType) for f in df.schema])
+    n, total = df.select(width.alias("width")).limit(rows + 1).agg(F.count("*"), F.sum("width")).first()
+    return F.broadcast(df) if n <= rows and (total or 0) <= size else df
 
 
 def bucket_count(spark: SparkSession, total_bytes: int) -> int:
