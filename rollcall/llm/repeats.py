@@ -31,6 +31,8 @@ WIDTH = WINDOW + REACH
 PAD = 0xFF  # never occurs in UTF-8
 FILTER_BITS = 30
 PLACE_BITS = 28
+STRINGS_AT_ONCE = 4096
+BYTES_AT_ONCE = 1 << 19
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,7 +111,7 @@ def _anchor_slots(bits: int, buckets: int):
         """Filter slots of all anchors; at most twice each, the second time if several rows have it."""
         for batch in batches:
             data, offsets = string_buffers(batch.column(0))
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, BYTES_AT_ONCE):
                 _, _, _, gram, row = anchored_runs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 slot = np.unique(_slots(gram, bits) << np.uint64(32) | row.astype(np.uint64)) >> np.uint64(32)
                 third = np.zeros(len(slot), bool)
@@ -140,15 +142,18 @@ def _strings(shared, bits: int, buckets: int):
         for batch in batches:
             data, offsets = string_buffers(batch.column(2))
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, BYTES_AT_ONCE):
                 part, bound = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 first, last, anchor, gram, row = anchored_runs(part, bound)
                 slot = _slots(gram, bits).astype(np.int64)
                 keep = np.flatnonzero(marks[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
                 first, last, anchor, gram, row = (x[keep] for x in (first, last, anchor, gram, row))
-                place = np.arange(WIDTH) + (anchor - REACH)[:, None]
-                inside = (place >= first[:, None]) & (place < last[:, None] + WINDOW)
-                text = np.where(inside, part[np.clip(place, 0, len(part) - 1)], np.uint8(PAD))
+                text = np.full((len(anchor), WIDTH), PAD, np.uint8)
+                for i in range(0, len(anchor), STRINGS_AT_ONCE):
+                    rows = slice(i, i + STRINGS_AT_ONCE)
+                    place = np.arange(WIDTH) + (anchor[rows] - REACH)[:, None]
+                    inside = (place >= first[rows, None]) & (place < last[rows, None] + WINDOW)
+                    text[rows][inside] = part[place[inside]]
                 doc, begin = ids[a:b][row], anchor - REACH - bound[row]
                 # A string that a smaller id of this slice has too needs no comparison.
                 whole = np.ascontiguousarray(text).view(np.uint64)
