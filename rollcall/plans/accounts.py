@@ -14,7 +14,7 @@ from rollcall.operators import metrics as M
 from rollcall.plans.common import SPAN_END, SPAN_START, span_events
 from rollcall.plans.cumulative import BACKFILL_SNAPSHOTS_SQL, all_snapshots
 from rollcall.sources import ACCOUNT_SCHEMA, read_accounts, read_events
-from rollcall.sources.storage import read_partitioned, work_root
+from rollcall.sources.storage import is_missing, read_partitioned, work_root
 
 
 def account_current_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -30,7 +30,9 @@ def account_current_state(spark: SparkSession, data_dir: str, root: str | None =
     try:
         stored = read_partitioned(spark, table, schema)
         newest = stored.agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         stored, newest = None, None
     current = None if newest is None else stored.where(F.col("version") == newest).drop("version")
     merged = A.upsert_current_state(current, read_accounts(spark, data_dir))

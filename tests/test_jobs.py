@@ -49,10 +49,18 @@ def test_refresh_rerun_gap_and_empty_day(spark, workdir):
     # The events of d2 vanish: a rerun leaves the daily partition empty, not stale.
     refresh.refresh_daily(spark, events.where(F.col("event_date") != d2), workdir, d2)
     assert refresh.stored_daily(spark, workdir).where(F.col("snapshot_date") == d2).count() == 0
-    assert complete_days(spark, workdir, refresh.CUMULATED) == {d1, d2}
+    # The snapshot of d2 still has the old rows, so it no longer counts as complete.
+    assert complete_days(spark, workdir, refresh.CUMULATED) == {d1}
     assert d3 not in complete_days(spark, workdir, refresh.DAILY)
 
 
+def test_a_daily_run_reads_one_event_folder(spark, small_dir, workdir):
+    days = D(2026, 1, 1), D(2026, 1, 5)
+    log = refresh.store_events(spark, read_events(spark, small_dir).where(F.col("event_date").between(*days)), workdir, *days)
+    files = refresh.events_of_day(spark, log, D(2026, 1, 3)).inputFiles()
+    assert files and all("event_date=2026-01-03" in f for f in files)
+
+
 def test_catch_up_equals_backfill(spark, small_dir, workdir):
     start, stop, end = D(2026, 1, 1), D(2026, 1, 10), D(2026, 1, 16)
     events = ingest_events(spark, small_dir, root=workdir)
