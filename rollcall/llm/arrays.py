@@ -51,7 +51,11 @@ def powers(n: int, base: int) -> np.ndarray:
 
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column end to end, and where each row starts; null is empty."""
+    """The UTF-8 bytes of a string column end to end, and where each row starts; null is empty.
+
+    Called once a batch, it also gives back what Arrow still holds of the batches before.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
