@@ -243,24 +243,26 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text, with its counts and digest."""
-    for batch in batches:
-        data, offsets = string_buffers(batch.column(1))
-        out = []
-        for i, (spans, copy) in enumerate(zip(batch.column(2), batch.column(3))):
-            text = data[offsets[i]:offsets[i + 1]]
-            if copy.as_py() and len(text) >= WINDOW:
-                pairs = np.array([[0, len(text)]])
-            else:
-                pairs = np.frombuffer(spans.as_py() or b"", np.int64).reshape(-1, 2)
-            ends = [0, *pairs.ravel().tolist(), len(text)]
-            kept = b"".join(text[x:y].tobytes() for x, y in zip(ends[::2], ends[1::2]))
-            out.append((len(text), len(text) - len(kept), len(pairs), hashlib.sha256(kept).hexdigest(),
-                        kept.decode("utf-8", "ignore")))
-        columns = list(zip(*out)) or [()] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-            ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    for whole in batches:
+        _, bounds = string_buffers(whole.column(1))
+        for a, b in slices(bounds, BYTES_AT_ONCE):
+            batch = whole.slice(a, b - a)
+            data, offsets = string_buffers(batch.column(1))
+            out = []
+            for i, (spans, copy) in enumerate(zip(batch.column(2), batch.column(3))):
+                text = data[offsets[i]:offsets[i + 1]]
+                if copy.as_py() and len(text) >= WINDOW:
+                    pairs = np.array([[0, len(text)]])
+                else:
+                    pairs = np.frombuffer(spans.as_py() or b"", np.int64).reshape(-1, 2)
+                ends = [0, *pairs.ravel().tolist(), len(text)]
+                kept = b"".join(text[x:y].tobytes() for x, y in zip(ends[::2], ends[1::2]))
+                out.append((len(text), len(text) - len(kept), len(pairs), hashlib.sha256(kept).hexdigest(),
+                            kept.decode("utf-8", "ignore")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(
+                    zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
