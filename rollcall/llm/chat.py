@@ -61,18 +61,26 @@ def spans(tokens: np.ndarray, system: int, budget: int, history: int) -> Iterato
         new = end
 
 
+def formatted(role: str, text: str) -> tuple[str, str]:
+    """A turn's opening marker with its role, and all that follows."""
+    return f"{START}{quote(role, safe=' ')}\n", f"{escape(text)}\n{END}\n"
+
+
 def format_turns(roles: list[str], texts: list[str], tokens: np.ndarray, budget: int,
                  history: int) -> Iterator[tuple[int, int, str, list[dict[str, int]]]]:
-    """Each window's number of repeated turns, tokens, text and learned ranges of characters."""
+    """Each window's number of repeated turns, tokens, text and learned ranges of characters.
+
+    ``tokens`` has the tokens of each formatted turn, markers included.
+    """
     system = int(bool(roles) and roles[0] == "system")
     for back, new, end in spans(tokens, system, budget, history):
         turns = [*range(system if new else 0), *range(back, end)]
         out, at, loss = [], 0, []
         for i in turns:
-            head, body = f"{START}{quote(roles[i], safe=' ')}\n", escape(texts[i])
+            head, body = formatted(roles[i], texts[i])
             if i >= new and roles[i] == "assistant":
-                loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
-            out.append(f"{head}{body}\n{END}\n")
+                loss.append({"start": at + len(head), "end": at + len(head) + len(body) - len(f"\n{END}\n")})
+            out.append(head + body)
             at += len(out[-1])
         yield len(turns) - (end - new), int(tokens[turns].sum()), "".join(out), loss
 
@@ -110,6 +118,8 @@ def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def chat_windows(conversations: DataFrame, tokenizer_path: str, budget: int = 2048, history: int = 512) -> DataFrame:
     """Formatted windows of all ``conversations (conv_id, turn, role, text)``, in order for each one.
 
+    A window has at most ``budget`` tokens with all markers, unless one turn
+    with the system turn alone needs more; at most ``history`` of them repeat earlier turns.
     ``repeated`` leading turns of a window were in an earlier one; ``loss`` has
     the character ranges of ``text`` to learn from.  Null roles and texts count
     as empty.  Rows that repeat a turn are turns of their own, ordered by turn,
@@ -123,7 +133,8 @@ def chat_windows(conversations: DataFrame, tokenizer_path: str, budget: int = 20
         for table in _by_conversation(batches):
             ids = table["conv_id"].to_pylist()
             roles, texts = table["role"].to_pylist(), table["text"].to_pylist()
-            tokens = np.diff(_tokenizer(name).encode(*string_buffers(table["text"]))[1])
+            turns = pa.array(["".join(formatted(r, t)) for r, t in zip(roles, texts)], pa.large_string())
+            tokens = np.diff(_tokenizer(name).encode(*string_buffers(turns))[1])
             cuts = [0, *(i for i in range(1, len(ids)) if ids[i] != ids[i - 1]), len(ids)]
             rows = [(ids[a], w, *window) for a, b in zip(cuts[:-1], cuts[1:])
                     for w, window in enumerate(format_turns(roles[a:b], texts[a:b], tokens[a:b], budget, history))]

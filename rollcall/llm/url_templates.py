@@ -8,12 +8,13 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import saved, small
 
-DEPTH = 4
 LEAST_PAGES = 20
 VARIABLE_SHARE = 0.5
 STRENGTH = 5.0
@@ -46,9 +47,11 @@ def rule_for(rules: dict[str, str], host: str = "host", path: str = "path") -> t
 def path_templates(pages: DataFrame) -> DataFrame:
     """``(host, shape, template, block_share)`` from ``(host, shape, label)``; the label is 1, 0 or null.
 
-    A shape is a path's first segments, those with digits as ``*``.  From the
-    root down, a segment becomes ``*`` where more than ``VARIABLE_SHARE`` of at
-    least ``LEAST_PAGES`` pages below one parent have a segment of their own.
+    A shape is a path's segments, those with digits as ``*``.  From the root
+    down, a segment becomes ``*`` where more than ``VARIABLE_SHARE`` of at least
+    ``LEAST_PAGES`` pages below one parent have a segment of their own.  Branches
+    with fewer pages keep their segments, so only the others are looked at level
+    by level, down to their last one.
     A template whose share of rejected pages is within ``SAME_Z`` standard
     errors of its parent's counts as part of the parent.  Shares are smoothed
     with that of the same template on all hosts, and this with the share of all
@@ -56,15 +59,21 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """
     tree = saved(pages.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("label").alias("known"),
                                                     F.coalesce(F.sum("label"), F.lit(0)).alias("bad")), "shapes")
-    level = tree.withColumn("template", F.array().cast("array<string>"))
-    for depth in range(1, DEPTH + 1):
-        segment = F.get("shape", F.lit(depth - 1))
-        parent = level.groupBy("host", "template").agg(
+    growing, depth, done = tree.withColumn("template", F.array().cast("array<string>")), 0, []
+    while not growing.isEmpty():
+        segment = F.get("shape", F.lit(depth))
+        depth += 1
+        parent = growing.groupBy("host", "template").agg(
             (F.count_distinct(segment) > VARIABLE_SHARE * F.sum("n")).alias("many"), F.sum("n").alias("below"))
-        level = level.join(parent, ["host", "template"]).withColumn("template", F.when(
-            segment.isNull(), F.col("template")).otherwise(F.concat("template", F.array(F.when(
-                F.col("many") & (F.col("below") >= LEAST_PAGES), F.lit("*")).otherwise(segment))))).drop("many", "below")
-    level = saved(level, "templates")
+        wide = F.col("below") >= LEAST_PAGES
+        rest = F.slice("shape", depth, F.greatest(F.size("shape") - depth + 1, F.lit(0)))
+        level = saved(growing.join(parent, ["host", "template"]).withColumn("template", F.concat("template", F.when(
+            wide & F.col("many") & segment.isNotNull(), F.array(F.lit("*"))).when(
+            wide, F.slice("shape", depth, 1)).otherwise(rest))).withColumn(
+            "open", wide & (F.size("shape") > depth)).drop("many", "below"), "level")
+        done.append(level.where("NOT open").drop("open"))
+        growing = level.where("open").drop("open")
+    level = saved(reduce(DataFrame.union, done, growing), "templates")
 
     sums = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
     every = level.agg(*sums).select((F.coalesce("bad", F.lit(0)) + 1).alias("b"), (F.coalesce("known", F.lit(0)) + 2).alias("k"))
@@ -96,7 +105,7 @@ def judged_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(rules)
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shape = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
+    shape = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
     named = parsed.select("*", rule.alias("rule"), verdict.alias("ruled"), shape.alias("shape"))
     label = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
     templates = small(saved(path_templates(named.select("host", "shape", label.alias("label"))), "judged"))
