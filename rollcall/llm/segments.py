@@ -8,6 +8,7 @@ once by a worker and looked up afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 
@@ -23,7 +24,7 @@ def spread(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class SegmentMemory:
-    """Encoded segments by hash.  It starts anew when full, which costs time but changes no result."""
+    """Encoded segments by hash.  When full, it forgets those met in one call only; no result depends on it."""
 
     def __init__(self, encode: Callable[[list[bytes]], list[np.ndarray]], dtype: type) -> None:
         self.encode, self.dtype = encode, dtype
@@ -33,29 +34,46 @@ class SegmentMemory:
         self.known: dict[int, int] = {}
         self.flat = np.zeros(1 << 16, self.dtype)
         self.ends = np.zeros(1 << 16, np.int64)
+        self.often = np.zeros(1 << 16, bool)
+
+    def _forget(self) -> None:
+        """Keep segments met repeatedly, or nothing if these alone fill half of the memory."""
+        keys = np.fromiter(self.known, np.uint64, len(self.known))
+        kept = np.flatnonzero(self.often[:len(keys)])
+        flat, ends = self.flat, self.ends
+        self.clear()
+        if 0 < len(kept) <= MOST_SEGMENTS // 2:
+            size = ends[kept + 1] - ends[kept]
+            self._store(keys[kept].tolist(), spread(flat, ends[kept], size), size)
 
     def _add(self, hashes: list[int], segments: list[bytes]) -> None:
         parts = self.encode(segments)
+        self._store(hashes, np.concatenate(parts), np.array([len(p) for p in parts]))
+
+    def _store(self, hashes: list[int], codes: np.ndarray, size: np.ndarray) -> None:
         have, used = len(self.known), int(self.ends[len(self.known)])
-        ends = used + np.cumsum([len(p) for p in parts])
-        while len(self.ends) <= have + len(parts):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        ends = used + np.cumsum(size)
+        while len(self.ends) <= have + len(size):
+            self.ends, self.often = (np.concatenate([x, np.zeros_like(x)]) for x in (self.ends, self.often))
         while len(self.flat) < ends[-1]:
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.ends[have + 1:have + 1 + len(parts)] = ends
-        self.flat[used:ends[-1]] = np.concatenate(parts)
-        self.known.update(zip(hashes, range(have, have + len(parts))))
+        self.ends[have + 1:have + 1 + len(size)] = ends
+        self.flat[used:ends[-1]] = codes
+        self.known.update(zip(hashes, range(have, have + len(size))))
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all segments end to end, and how many each has."""
         hashes, at, code = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > MOST_SEGMENTS:
-            self.clear()
-        keys, known = hashes.tolist(), self.known
-        new = [i for i, h in enumerate(keys) if h not in known]
-        if new:
+            self._forget()
+        keys, have = hashes.tolist(), len(self.known)
+        row = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(row < 0)
+        self.often[row[row >= 0]] = True
+        if len(new):
             text = data.tobytes()
-            self._add([keys[i] for i in new], [text[starts[at[i]]:ends[at[i]]] for i in new])
-        row = np.fromiter((known[h] for h in keys), np.int64, len(keys))[code]
+            self._add(hashes[new].tolist(), [text[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            row[new] = np.arange(have, have + len(new))
+        row = row[code]
         size = self.ends[row + 1] - self.ends[row]
         return spread(self.flat, self.ends[row], size), size

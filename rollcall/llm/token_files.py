@@ -20,6 +20,7 @@ crc32                 checksum of the block's ids, 32 bits little-endian
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -101,28 +102,32 @@ class FastTokenizer:
     """A byte-level tokenizer file, applied to each distinct word once.
 
     A space before a letter, digit or sign always starts a new word of the
-    tokenizer's split pattern, so texts may be cut there.
+    tokenizer's split pattern, so texts may be cut there.  Special tokens written
+    in a text get their own ids, as the tokenizer does by default; the text
+    around one is encoded together with it.
     """
 
     def __init__(self, path: str) -> None:
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
         names = self.model.get_vocab(with_added_tokens=True)
         self.bytes = np.zeros(max(names.values()) + 1, np.int64)
         self.bytes[list(names.values())] = [len(n) for n in names]
+        added = sorted((t.content for t in self.model.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, added)).encode()) if added else None
         self.memory = SegmentMemory(self._encode, np.uint32)
 
     def _encode(self, segments: list[bytes]) -> list[np.ndarray]:
-        joined = [i for i, s in enumerate(segments) if s[:1] == b" " and s[1:2] > b" "]
+        joined = [i for i, s in enumerate(segments) if s[:1] == b" " and s[1:2] > b" " and not (
+            self.special and self.special.search(s))]
         alone = sorted(set(range(len(segments))) - set(joined))
         out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(segments)
-        for i, e in zip(alone, self.model.encode_batch([segments[i].decode() for i in alone],
-                                                       add_special_tokens=False)):
+        for i, e in zip(alone, self.model.encode_batch_fast([segments[i].decode() for i in alone],
+                                                            add_special_tokens=False)):
             out[i] = np.array(e.ids, np.uint32)
         for k in range(0, len(joined), 4096):
             part = joined[k:k + 4096]
             text = b"".join(segments[i] for i in part).decode()
-            ids = np.array(self.model.encode(text, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(segments[i]) for i in part])) + 1
             for i, a, b in zip(part, [0, *cuts[:-1]], cuts):
                 out[i] = ids[a:b]
@@ -133,6 +138,8 @@ class FastTokenizer:
         cut = np.zeros(len(data) + 1, bool)
         after = data[1:]
         cut[:-2] = (data[:-1] == 32) & ((after > 32) & (after < 127) | (after >= 0xC3) & (after < 0xE0))
+        for m in self.special.finditer(data.tobytes()) if self.special else ():
+            cut[max(m.start() - 1, 0):m.end()] = False
         cut[offsets] = True
         starts = np.flatnonzero(cut[:-1])
         ids, size = self.memory(data, starts, np.append(starts[1:], len(data)))

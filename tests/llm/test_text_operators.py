@@ -6,11 +6,13 @@ import random
 import re
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollcall.llm import decontaminate, jaccard, pieces, quality, repeats, token_files, toxicity
+from rollcall.llm import decontaminate, jaccard, pieces, quality, repeats, segments, token_files, toxicity
+from rollcall.llm.arrays import string_buffers
 
 DOCS = "doc_id long, text string, row string"  # ``row`` clashes with a name used inside
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sa") for b in ("na", "lo", "ti", "gu", "pe", "do", "é")]
@@ -90,6 +92,18 @@ def test_short_items_inside_longer_documents(spark):
     assert {r["doc_id"] for r in decontaminate.without_items(table, items).collect()} == {2, 3, 4}
 
 
+def test_words_encoded_alone_give_the_tokens_of_whole_texts(monkeypatch):
+    r, bits = random.Random(4), ["<|endoftext|>", " <|endoftext|>", " ", "  ", "\n", "a", " word", "é", " 1", "日本", "\t", "."]
+    texts = ["".join(r.choice(bits) for _ in range(r.randint(0, 12))) for _ in range(3000)]
+    monkeypatch.setattr(segments, "MOST_SEGMENTS", 400)  # words are forgotten and met again
+    model = token_files.FastTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i in range(0, len(texts), 100):
+        part = texts[i:i + 100]
+        ids, first = model.encode(*string_buffers(pa.array(part)))
+        assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [
+            model.model.encode(t, add_special_tokens=False).ids for t in part]
+
+
 def test_tokens_read_back(spark, documents, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(documents, path, f"{workdir}/tokens")
