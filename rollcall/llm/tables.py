@@ -12,7 +12,7 @@ from rollcall.sources.storage import work_root
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
