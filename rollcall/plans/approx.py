@@ -43,29 +43,27 @@ def sampled_engagement_estimate(spark: SparkSession, data_dir: str, ds: dt.date
     """30-day active users and engagement estimated from a hash sample of users.
 
     Users are sampled by a seeded hash of their id, so a user is either wholly
-    in or out and the same sample is drawn on every run.  Each total is scaled
-    by 1 / fraction; ``std_error`` is the standard error of that estimate
-    under Bernoulli sampling of users.  The exact totals sit beside it.
+    in or out and the same sample is drawn on every run.  Only their events are
+    grouped and shuffled.  Each total is scaled by 1 / fraction; ``std_error`` is
+    the standard error of that estimate under Bernoulli sampling of users.
     """
     events = span_events(spark, data_dir, ds - dt.timedelta(days=29), ds)
-    per_user = events.groupBy("user_id").agg(
+    bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_000))
+    per_user = events.where(bucket < F.lit(int(fraction * 1_000_000))).groupBy("user_id").agg(
         F.lit(1).alias("active_users"),
         *[F.count_if(F.col("event_type") == v).alias(n) for v, n in
           (("like", "likes"), ("comment", "comments"), ("share", "shares"))])
-    bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_000))
-    in_sample = bucket < F.lit(int(fraction * 1_000_000))
     metrics = ["active_users", "likes", "comments", "shares"]
     stats = per_user.agg(
-        F.count_if(in_sample).alias("sampled_users"),
-        *[F.sum(F.when(in_sample, F.col(m))).alias(f"s_{m}") for m in metrics],
-        *[F.sum(F.when(in_sample, F.col(m) * F.col(m))).alias(f"q_{m}") for m in metrics],
-        *[F.sum(m).alias(f"x_{m}") for m in metrics],
+        F.count(F.lit(1)).alias("sampled_users"),
+        *[F.sum(m).alias(f"s_{m}") for m in metrics],
+        *[F.sum(F.col(m) * F.col(m)).alias(f"q_{m}") for m in metrics],
     )
     rows = [F.struct(F.lit(m).alias("metric"),
                      (F.coalesce(F.col(f"s_{m}"), F.lit(0)) / F.lit(fraction)).alias("estimate"),
-                     F.sqrt(F.coalesce(F.col(f"q_{m}"), F.lit(0)) * F.lit((1 - fraction) / fraction ** 2)).alias("std_error"),
-                     F.col(f"x_{m}").cast("long").alias("exact")) for m in metrics]
+                     F.sqrt(F.coalesce(F.col(f"q_{m}"), F.lit(0)) * F.lit((1 - fraction) / fraction ** 2)).alias("std_error"))
+            for m in metrics]
     return stats.select(F.lit(ds).alias("snapshot_date"), "sampled_users", F.explode(F.array(*rows)).alias("r")) \
                 .select("snapshot_date", "r.metric", F.col("r.estimate").cast("double").alias("estimate"),
-                        F.col("r.std_error").cast("double").alias("std_error"), "r.exact",
+                        F.col("r.std_error").cast("double").alias("std_error"),
                         F.col("sampled_users").cast("long").alias("sampled_users"))

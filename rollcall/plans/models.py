@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -23,7 +24,7 @@ from rollcall.operators.features import FEATURES, snapshot_features
 from rollcall.plans.common import SPAN_END, SPAN_START, calendar, span_daily, span_events, user_days
 from rollcall.plans.seed import SEED_DAY, seed_state
 from rollcall.sources import read_churn_labels
-from rollcall.sources.storage import work_root, write_day
+from rollcall.sources.storage import is_missing, work_root, write_day
 
 LABEL_DATE = SPAN_END
 
@@ -73,9 +74,17 @@ def churn_model_training(spark: SparkSession, data_dir: str, root: str | None =
 
 def churn_risk_scoring(spark: SparkSession, data_dir: str, ds: dt.date = SPAN_END,
                        root: str | None = None) -> DataFrame:
-    """Score every user of the latest snapshot with the stored churn model; store the day's risk table."""
+    """Score every user of the latest snapshot with the stored churn model; store the day's risk table.
+
+    The model below ``root`` is used as it is.  Only a ``root`` without one gets it trained first.
+    """
     root = root or work_root(spark, "churn-risk")
-    churn_model_training(spark, data_dir, root=root)
+    try:
+        spark.read.text(f"{root}/churn_model/metadata")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        churn_model_training(spark, data_dir, root=root)
     model = PipelineModel.load(f"{root}/churn_model")
     feats = features_as_of(spark, data_dir, ds)
     scored = model.transform(_filled(feats))

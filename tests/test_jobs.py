@@ -146,3 +146,14 @@ def test_approximate_reports_within_bounds(spark, data_root):
             assert user not in heavy
     for user, est in heavy.items():
         assert abs(est - per_user[user]) <= 0.001 * total
+
+
+def test_sampled_totals_near_the_exact_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    events = read_events(spark, folder).where(
+        F.col("user_id").isNotNull() & F.col("event_date").between(F.lit(D(2026, 4, 1)), F.lit(D(2026, 4, 30))))
+    exact = events.agg(F.count_distinct("user_id").alias("active_users"), *[
+        F.count_if(F.col("event_type") == t).alias(f"{t}s") for t in ("like", "comment", "share")]).first()
+    for fraction in (0.25, 1.0):
+        for r in approx.sampled_engagement_estimate(spark, folder, fraction=fraction).collect():
+            assert abs(r["estimate"] - exact[r["metric"]]) <= 4 * r["std_error"] + 1e-6

@@ -10,7 +10,7 @@ from rollcall.plans import refresh
 from rollcall.plans.common import every_day
 from rollcall.sources import EVENT_SCHEMA
 from rollcall.sources.storage import complete_days
-from rollcall.streaming.activity import run_daily_rollup
+from rollcall.streaming.activity import DayCloser, run_daily_rollup
 
 DAYS = [dt.date(2026, 1, d) for d in range(1, 13)]
 
@@ -79,3 +79,15 @@ def test_report_has_dates_without_data(spark):
     report = spark.createDataFrame([(DAYS[1], 5)], "snapshot_date date, users long")
     assert sorted(tuple(r) for r in every_day(report, DAYS[0], DAYS[2]).collect()) == [
         (DAYS[0], 0), (DAYS[1], 5), (DAYS[2], 0)]
+
+
+def test_closing_reads_only_its_days(spark, workdir):
+    closer = DayCloser(spark, workdir, DAYS[0], DAYS[-1])
+    events = spark.createDataFrame([event(u, DAYS[i]) for i in (2, 3, 8) for u in (1, 2)], EVENT_SCHEMA)
+    assert closer.pending(DAYS).collect() == []
+    for _ in range(2):  # a repeated batch replaces what it wrote before
+        closer.process(events, 0)
+    found = closer.pending([DAYS[3], DAYS[4], DAYS[8]])
+    assert {f.split("event_date=")[1][:10] for f in found.inputFiles()} == {"2026-01-04", "2026-01-09"}
+    assert sorted((r["user_id"], r["event_date"], r["num_likes"]) for r in found.collect()) == [
+        (u, DAYS[i], 1) for u in (1, 2) for i in (3, 8)]
