@@ -7,17 +7,17 @@ meets there, and keeps the nearest.  Queries walk the finished graph greedily.
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import bucket_count, saved, small
+from rollcall.llm.tables import saved, small
 
 DEGREE = 24
+ROUNDS = 6
 BEAM = 200
+HOPS = 8
 GROUP = 16
 
 
@@ -75,19 +75,18 @@ def neighbour_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
 
     Nodes are distinct vectors of one length; ``d`` is the squared distance.
     Lists of popular nodes are cut to ``DEGREE`` incoming links a round, chosen
-    by hash.  Rounds go on until fewer than one link in a hundred changes, which
-    comes about because lists only ever get nearer.  Places are compared in
-    groups whose size does not grow with the table.
+    by hash.  Rounds end early when fewer than one link in a hundred changes.
     """
-    n, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    buckets = bucket_count(vectors.sparkSession, n * (2 * DEGREE + 1) * (length or 0) * 8)
+    spark = vectors.sparkSession
+    n = vectors.count()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     compare = lambda met: met.withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(buckets))).groupBy(
         "bucket").applyInArrow(_meetings, "u long, v long, d double")
     start = vectors.withColumn("worst", F.lit(float("inf")))
     groups = [start.withColumn("place", F.pmod(F.xxhash64("node", F.lit(seed + i)), F.lit(max(1, n // GROUP))) * 2 + i)
               for i in (0, 1)]
     edges = saved(_nearest(compare(groups[0].union(groups[1])).withColumn("known", F.lit(0)), DEGREE), "graph")
-    for i in count():
+    for i in range(ROUNDS):
         worst = edges.where("rank = 1").select(F.col("u").alias("node"), "worst")
         ready = vectors.join(worst, "node", "left").fillna(float("inf"), ["worst"])
         mixed = F.row_number().over(Window.partitionBy("v").orderBy(F.xxhash64("u", F.lit(i))))
@@ -99,7 +98,8 @@ def neighbour_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
             found.withColumn("known", F.lit(0))), DEGREE), "graph")
         kept, links = edges.agg(F.sum("known"), F.count("*")).first()
         if (kept or 0) >= 0.99 * links:
-            return edges
+            break
+    return edges
 
 
 def distance(a: str, b: str) -> F.Column:
@@ -116,7 +116,7 @@ def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> D
     """``(query_id, node, d)``: the ``BEAM`` nearest nodes met from ``queries (query_id, start, target)``.
 
     A walk begins at node ``start``.  Each hop follows the links of all nodes
-    in the beam not followed before.  Walks end when no new node enters a beam.
+    in the beam not followed before, until no new node enters it.
     """
     queries = saved(queries, "queries")
     targets = small(queries.select("query_id", "target"))
@@ -126,7 +126,7 @@ def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> D
                 .select("query_id", "node", distance("vector", "target").alias("d")))
 
     beam = saved(measured(queries.select("query_id", F.col("start").alias("node"))).withColumn("hop", F.lit(0)), "beam")
-    for hop in count(1):
+    for hop in range(1, HOPS + 1):
         met = beam.where(F.col("hop") == hop - 1).join(graph.select(F.col("u").alias("node"), "v"), "node").select(
             "query_id", F.col("v").alias("node"), F.lit(0).alias("known"))
         step = (met.union(beam.select("query_id", "node", F.lit(1))).groupBy("query_id", "node")
@@ -135,7 +135,8 @@ def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame) -> D
         beam = saved(beam.union(measured(step).withColumn("hop", F.lit(hop)))
                      .withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank"), "beam")
         if beam.where(F.col("hop") == hop).isEmpty():
-            return beam.drop("hop")
+            break
+    return beam.drop("hop")
 
 
 def nearest_neighbours(table: DataFrame, every: int = 100, k: int = 10) -> DataFrame:

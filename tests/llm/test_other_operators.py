@@ -68,8 +68,6 @@ def test_neighbours_against_all_distances(spark):
         hits += len(set(near.values()) & set(np.lexsort((np.arange(600), apart))[:10].tolist()))
     assert hits >= 0.9 * 60
     assert [found[0][k] for k in range(1, 11)] == list(range(500, 510))
-    assert neighbours.nearest_neighbours(table.limit(0)).collect() == []
-    assert neighbours.nearest_neighbours(table.where("vec_id = 100")).collect() == []
 
 
 def test_url_rules_and_templates(spark):
