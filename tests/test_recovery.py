@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators.accounts import version_history
-from rollcall.plans import refresh
+from rollcall.plans import corrections, refresh, streaming
 from rollcall.plans.common import every_day
 from rollcall.sources import EVENT_SCHEMA
 from rollcall.sources.storage import complete_days
@@ -67,6 +67,17 @@ def test_stream_counts_each_event_once_when_files_are_out_of_order(spark, workdi
     assert (counted, late) == ({1, 2, 4}, [3])
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_of_several_files(spark, workdir, files):
+    rows = [event(1, DAYS[0]), event(2, DAYS[1]), event(3, DAYS[0], dt.datetime(2026, 1, 9))]
+    table = f"{workdir}/activity_events.parquet"
+    spark.createDataFrame(rows, EVENT_SCHEMA).repartition(files).write.parquet(table)
+    assert [r["user_id"] for r in streaming.streaming_late_rows(spark, workdir, DAYS[0], DAYS[-1]).collect()] == [3]
+    corrected = corrections.late_row_correction(spark, workdir, DAYS[0], DAYS[-1])
+    assert {(r["user_id"], r["snapshot_date"]) for r in corrected.collect()} == {(3, d) for d in DAYS}
+    assert streaming.streaming_ingest_events(spark, workdir, DAYS[0], DAYS[-1]).count() == 3
+
+
 def test_versions_that_differ_in_country_spelling_stay_apart(spark):
     at = dt.datetime(2026, 1, 1)
     rows = [(1, at, dt.date(2026, 1, 1), c, "web", "personal", "active", "a") for c in ("de", "DE", "DE")]
