@@ -6,9 +6,9 @@ Three ways to produce the same snapshot rows:
   yesterday's snapshot full-outer-joined with today's daily rows, every array
   rolled forward one day.  It reads one day of daily rows and one snapshot.
 * :func:`backfill` -- every snapshot of a date range in one job.  Daily rows
-  are shuffled once by key and scanned in date order by a window; each active
-  day yields the snapshots up to the key's next active day.  No date spine is
-  joined and no per-day loop runs.
+  are shuffled once by key and become one dense history per key, of which
+  every snapshot takes its slice.  No date spine is joined and no per-day
+  loop runs.
 * :func:`snapshot_as_of` -- one date straight from the daily rows, with the
   same plan as the range build.
 
@@ -24,18 +24,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.arrays import (
     bounded_prepend,
-    idle_run,
     prefix_any,
     prefix_sum,
-    runs_to_dense,
-    shift_newest_first,
 )
 from rollcall.functions.dates import day_number, from_day_number
 from rollcall.spec import DEFAULT_SPEC, ActivitySpec
 
 _DAY = "_day"
 _FIRST = "_first_day"
-_NEXT = "_next_day"
 _TARGET = "_target_day"
 
 
@@ -176,100 +172,71 @@ def _history_from_points(points: DataFrame, spec: ActivitySpec, emit_from: dt.da
                          with_windows: bool = False) -> DataFrame:
     """History rows for every day of ``[emit_from, emit_to]`` from sparse day points.
 
-    Points are hash-partitioned by key once and sorted by day; three window
-    operators then share that partitioning and order:
-
-    1. the key's first day, its previous and next active days and, with
-       ``with_windows``, running totals of every value;
-    2. per point, a *run*: its values followed by a zero per idle day back to
-       the previous active day (at most N elements), and likewise a run of
-       running totals;
-    3. the runs of the trailing N days (a range frame of at most N points),
-       which, reversed and flattened, are the dense newest-first arrays.
-
-    Each point then emits the snapshots from its day up to the day before the
-    key's next active day, shifting its arrays by the idle days.  With
-    ``with_windows`` the flag and window-sum columns are added too: a w-day sum
-    at day D is the running total at D minus the one at D - w, one element
-    read instead of a w-element sum.  All array work is row-local generated
-    code, and a key with many events costs no more than any other key active
-    on as many days.
+    Points are hash-partitioned by key once and sorted by day.  Each becomes a
+    *run*: its value followed by a zero per idle day back to the previous one.
+    Put together newest first, a key's runs are its dense history up to
+    ``emit_to``, built once per key.  The arrays of any day are slices of it.
+
+    With ``with_windows`` the flag and window-sum columns are added too: a
+    w-day sum at day D is the running total at D minus the one at D - w, two
+    elements read instead of a w-element sum.  Points too old to reach into a
+    snapshot of the range only count for the key's first day.
     """
     n = spec.retention
     from_no = (emit_from - dt.date(1970, 1, 1)).days
     to_no = (emit_to - dt.date(1970, 1, 1)).days
+    before = from_no - n  # the last day that no array reaches
     arrays = spec.history_arrays
     totals = arrays if with_windows else []
-    # Running totals need one more day than the arrays: the total just before the window.
-    span = n + 1 if with_windows else n
 
     by_key = Window.partitionBy(spec.key).orderBy(_DAY)
-    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day, recent = F.col(_DAY), F.col(_DAY) > before
     linked = points.select(
-        spec.key, _DAY, *arrays,
-        F.min(_FIRST).over(whole).alias(_FIRST),
-        F.lag(_DAY).over(by_key).alias("_prev_day"),
-        F.lead(_DAY).over(by_key).alias(_NEXT),
-        *[F.sum(F.col(a).cast("long")).over(running).alias(f"_tot_{a}") for a in totals],
+        spec.key, _DAY, _FIRST, *arrays,
+        F.greatest(F.lag(_DAY).over(by_key), F.lit(before)).alias("_previous"),
+        *[F.sum(F.when(recent, F.col(a)).cast("long")).over(running).alias(f"_total_{a}") for a in totals],
     )
-    day, first = F.col(_DAY), F.col(_FIRST)
-    previous = F.coalesce(F.col("_prev_day"), first - 1)
-    idle = F.least(day - previous - 1, F.lit(n)).cast("int")
+    idle = F.greatest(day - F.coalesce("_previous", day - 1) - 1, F.lit(0))
     # The total before a point is its own total minus its value; idle days repeat it.
-    total_runs = [
-        F.concat(F.array(F.col(f"_tot_{a}")),
-                 F.array_repeat(F.col(f"_tot_{a}") - F.col(a).cast("long"), idle)).alias(f"_trun_{a}")
-        for a in totals
-    ]
-    with_runs = linked.select(
-        spec.key, day, first, F.col(_NEXT),
-        *[idle_run(F.col(a), day, previous, n).alias(f"_run_{a}") for a in arrays],
-        *total_runs,
-    )
-    trailing = by_key.rangeBetween(-(n - 1), 0)
-    trailing_totals = by_key.rangeBetween(-(span - 1), 0)
-    collected = with_runs.select(
-        spec.key, day, first, F.col(_NEXT),
-        *[F.collect_list(f"_run_{a}").over(trailing).alias(f"_runs_{a}") for a in arrays],
-        *[F.collect_list(f"_trun_{a}").over(trailing_totals).alias(f"_truns_{a}") for a in totals],
-    )
+    runs = linked.select(spec.key, _DAY, _FIRST, F.when(recent, F.struct(
+        _DAY, *[F.concat(F.array(a), F.array_repeat(F.lit(0), idle)).alias(a) for a in arrays],
+        *[F.concat(F.array(f"_total_{a}"), F.array_repeat(F.col(f"_total_{a}") - F.col(a), idle)).alias(f"_total_{a}")
+          for a in totals])).alias("_run"))
+
+    newest_first = F.sort_array(F.collect_list("_run"), asc=False)
+    first = F.min(_FIRST)
+    oldest, newest = (F.coalesce(f(F.when(recent, day)), F.lit(before + 1)) for f in (F.min, F.max))
+    later, earlier = F.lit(to_no) - newest, F.greatest(oldest - first, F.lit(0))
+    none = F.max(F.when(recent, day)).isNull()
+
+    def dense(name: str, latest: Column) -> Column:
+        return F.concat(F.array_repeat(latest, later + none.cast("int")), F.flatten(newest_first[name]),
+                        F.array_repeat(F.lit(0).cast("int"), F.least(earlier, F.lit(n))))
+
+    by_user = runs.groupBy(spec.key).agg(
+        first.alias(_FIRST), *[dense(a, F.lit(0)).alias(a) for a in arrays],
+        *[F.concat(F.array_repeat(F.coalesce(F.get(F.flatten(newest_first[f"_total_{a}"]), F.lit(0)), F.lit(0).cast("long")), later),
+                   F.flatten(newest_first[f"_total_{a}"])).alias(f"_total_{a}") for a in totals])
 
-    lo = F.greatest(day, F.lit(from_no))
-    hi = F.least(F.coalesce(F.col(_NEXT) - 1, F.lit(to_no)), F.lit(to_no))
-    # Dense arrays are built once per active day, in a projection below the
-    # generator; the generator then only repeats them for the idle days.
-    length_at_day = F.least(F.lit(n), day - first + 1)
-    dense = collected.where(lo <= hi).select(
-        spec.key, day, first, lo.alias("_lo"), hi.alias("_hi"),
-        *[runs_to_dense(F.col(f"_runs_{a}"), length_at_day).alias(a) for a in arrays],
-        *[runs_to_dense(F.col(f"_truns_{a}"), F.lit(span)).alias(f"_totals_{a}") for a in totals],
-    )
-    anchored = dense.select(
-        spec.key, day, first, *arrays, *[f"_totals_{a}" for a in totals],
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias(_TARGET),
-    )
     target = F.col(_TARGET)
-    length = F.least(F.lit(n), target - first + 1)
-    shifted = [shift_newest_first(F.col(a), target - day, length, n).alias(a) for a in arrays]
+    rows = by_user.where(F.col(_FIRST) <= to_no).select("*", F.explode(
+        F.sequence(F.greatest(_FIRST, F.lit(from_no)), F.lit(to_no))).alias(_TARGET))
+    back = F.lit(to_no) - target
+    length = F.least(F.lit(n), target - F.col(_FIRST) + 1)
+    history = [F.slice(a, back + 1, length).alias(a) for a in arrays]
     if not with_windows:
-        return anchored.select(spec.key, *shifted, from_day_number(target).alias(spec.snapshot_date))
-
-    idle_days = target - day
+        return rows.select(spec.key, *history, from_day_number(target).alias(spec.snapshot_date))
 
     def window_total(array: str, days: int) -> Column:
-        # Total over (target - days, target]: total at the point minus total at target - days.
-        tot = F.col(f"_totals_{array}")
-        at_point = F.element_at(tot, 1)
-        before = F.coalesce(F.try_element_at(tot, (F.lit(days) - idle_days + 1).cast("int")), F.lit(0).cast("long"))
-        return F.when(idle_days < days, at_point - before).otherwise(F.lit(0).cast("long"))
-
-    flags = [F.when(window_total(spec.activity_array, w) > 0, F.lit(1)).otherwise(F.lit(0)).alias(name)
-             for name, w in spec.flag_windows]
+        at, zero = F.col(f"_total_{array}"), F.lit(0).cast("long")
+        return F.coalesce(F.get(at, back), zero) - F.coalesce(F.get(at, back + days), zero)
+
+    flags = [(window_total(spec.activity_array, w) > 0).cast("int").alias(name) for name, w in spec.flag_windows]
     sums = [window_total(m.array, w).cast(spec.count_type).alias(m.window_column(w))
             for w in spec.sum_windows for m in spec.metrics]
-    return anchored.select(
-        spec.key, *flags, *shifted, *sums, from_day_number(target).alias(spec.snapshot_date),
+    return rows.select(
+        spec.key, *flags, *history, *sums, from_day_number(target).alias(spec.snapshot_date),
     ).select(*spec.snapshot_columns)
 
 

@@ -195,3 +195,18 @@ def test_history_round_trip(spark, seed_daily):
     back = H.history_to_daily(hist)
     original = seed_daily.where(F.col("snapshot_date") >= END - dt.timedelta(days=29))
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_range_build_keeps_users_idle_for_longer_than_the_arrays_reach(spark):
+    # Made-up users: active long before the range, on both sides of it, only in it.
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 4, 30)
+    days = {1: [dt.date(2026, 1, 2)], 2: [dt.date(2026, 1, 2), dt.date(2026, 4, 20)], 3: [dt.date(2026, 3, 5)]}
+    rows = [(u, 1, 2, 0, 1, d) for u, active in days.items() for d in active]
+    daily = spark.createDataFrame(rows, DEFAULT_SPEC.daily_schema())
+    built = H.backfill(daily, start, end, previous=H.snapshot_as_of(daily, start - dt.timedelta(days=1))).collect()
+    assert len(built) == 61 + 61 + 57
+    for r in built:
+        active = [int(r["snapshot_date"] - dt.timedelta(days=i) in days[r["user_id"]]) for i in range(30)]
+        length = min(30, (r["snapshot_date"] - min(days[r["user_id"]])).days + 1)
+        assert r["activity_array"] == active[:length] and r["like_array"] == [2 * a for a in active[:length]]
+        assert (r["is_weekly_active"], r["num_likes_30d"]) == (max(active[:7]), 2 * sum(active))
