@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import deal, mix, shingle_sets, slices, string_buffers, unpack
@@ -238,6 +238,17 @@ def _bucket_edges(table: pa.Table) -> pa.Table:
     return pa.table({c: pairs[:, i] for i, c in enumerate(("u", "v", "n", "needed"))})
 
 
+def thinned(pairs: DataFrame) -> DataFrame:
+    """Edges ``(u, v)`` that connect the same nodes as ``pairs``, which have ``u > v``.
+
+    All smaller partners of a node are tied to the smallest of them.  Nodes that
+    are all paired with each other keep one edge each.
+    """
+    least = F.min("v").over(Window.partitionBy("u"))
+    return pairs.select("u", "v", least.alias("least")).select(
+        F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).where("u != v").distinct()
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections between two lists of sets, as matrix products over shared elements."""
     sets = left + right
@@ -368,8 +379,9 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     packed = firsts.mapInArrow(_signature_rows(shingle, bands, bucket_count(spark, 4 * (weight or 0)), _frequencies(firsts, shingle, bands)),
                                "bucket int, kind int, keys binary, ids binary, needs binary, dropped binary")
     shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long, n long, needed long")
-    families = components(shared.groupBy("u", "v").agg(F.sum("n").alias("n"), F.min("needed").alias("needed"))
-                          .where("n >= needed").select("u", "v"))
+    # Dealt by the larger node, the pairs can be added up and thinned in one place.
+    families = components(thinned(shared.repartition("u").groupBy("u", "v").agg(
+        F.sum("n").alias("n"), F.min("needed").alias("needed")).where("n >= needed").select("u", "v")))
 
     tops = bands.table(nodes.agg(F.max("n_shingles")).first()[0] or 1)[0]
     band = F.expr(f"aggregate(array({','.join(map(str, tops))}), 0, (n, t) -> n + int(t < n_shingles))")

@@ -56,6 +56,12 @@ def test_jaccard_groups_equal_all_pairs(spark, documents):
     assert kept.columns == documents.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_pairs_of_a_group_become_one_edge_for_each_document(spark):
+    pairs = [(u, v) for start in (0, 100) for u in range(start, start + 30) for v in range(start, u)] + [(200, 100), (200, 150)]
+    edges = {tuple(r) for r in jaccard.thinned(spark.createDataFrame(pairs, "u long, v long")).collect()}
+    assert edges == {(u, u // 100 * 100) for u in range(130) if u % 100 and u % 100 < 30} | {(200, 100), (150, 100)}
+
+
 def test_repeats_equal_search_of_every_window(spark, documents):
     first, expected = {}, {}
     rows = sorted((d, (t or "").encode()) for d, t, _ in texts())
