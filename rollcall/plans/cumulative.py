@@ -62,11 +62,11 @@ def backfill_snapshots(spark: SparkSession, data_dir: str, start: dt.date = SPAN
     root = root or work_root(spark, "backfill")
     table = f"{root}/cumulated"
     daily = span_daily(spark, data_dir, start, end)
-    snapshots = H.backfill(daily, start, end)
+    snapshots = H.backfill_by_date(daily, start, end)
     first_day = daily.agg(F.min("snapshot_date")).first()[0]
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     with_rows = {d for d in days if first_day is not None and d >= first_day}
-    write_days(snapshots, table, "snapshot_date", days, with_rows)
+    write_days(snapshots, table, "snapshot_date", days, with_rows, grouped=True)
     stored = read_partitioned(spark, table, DEFAULT_SPEC.snapshot_schema())
     return stored.where(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
 

@@ -210,3 +210,17 @@ def test_range_build_keeps_users_idle_for_longer_than_the_arrays_reach(spark):
         length = min(30, (r["snapshot_date"] - min(days[r["user_id"]])).days + 1)
         assert r["activity_array"] == active[:length] and r["like_array"] == [2 * a for a in active[:length]]
         assert (r["is_weekly_active"], r["num_likes_30d"]) == (max(active[:7]), 2 * sum(active))
+
+
+def test_stored_range_build_moves_stretches_of_history_by_date(spark, small_dir):
+    from rollcall.plans.common import span_daily
+
+    start, end = D(2026, 1, 1), D(2026, 2, 15)
+    daily = span_daily(spark, small_dir, start, end)
+    previous = H.backfill(daily, start, D(2026, 1, 7)).where(F.col("snapshot_date") == D(2026, 1, 7))
+    for first, before in ((start, None), (D(2026, 1, 8), previous)):
+        rows = H.backfill_by_date(daily, first, end, previous=before)
+        expected = H.backfill(daily, first, end, previous=before)
+        assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
+        dates = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("snapshot_date").alias("n"))
+        assert dates.agg(F.max("n")).first()[0] <= H.STRETCH_DAYS
