@@ -23,6 +23,7 @@ from rollcall.llm.segments import SegmentMemory, spread
 MARK = "▁".encode()
 BYTE_PENALTY = 10.0
 SHORT_BYTES = 64
+SIDE_BY_SIDE = 8192
 
 
 class DoubleArrayTrie:
@@ -113,15 +114,21 @@ class UnigramPieces:
         return out[::-1]
 
     def best_of_all(self, segments: list[bytes]) -> list[np.ndarray]:
-        """Best pieces of many segments; the short ones go through the trie side by side."""
+        """Best pieces of many segments; the short ones go through the trie side by side, in groups of similar length."""
         size = np.array([len(s) for s in segments])
         short = np.flatnonzero(size <= SHORT_BYTES)
         out = [np.zeros(0, np.int32) if n <= SHORT_BYTES else np.array(self.best(s), np.int32)
                for n, s in zip(size, segments)]
-        if not len(short):
-            return out
         short = short[np.argsort(-size[short], kind="stable")]
-        size, longest = size[short], int(size[short[0]])
+        for start in range(0, len(short), SIDE_BY_SIDE):
+            group = short[start:start + SIDE_BY_SIDE]
+            for i, ids in zip(group, self._side_by_side(segments, group, size[group])):
+                out[i] = ids[ids >= 0]
+        return out
+
+    def _side_by_side(self, segments: list[bytes], short: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Best pieces of the segments ``short``, longest first; one row each, with -1 in unused places."""
+        longest = int(size[0])
         text = np.frombuffer(b"".join(segments[i].ljust(longest, b"\0") for i in short), np.uint8)
         text = text.reshape(len(short), longest).astype(np.int64)
         base, check, value, score = self.arrays
@@ -151,10 +158,7 @@ class UnigramPieces:
         while at.any():
             found.append(np.where(at > 0, used[at, lanes], -1))
             at = np.where(at > 0, back[at, lanes], 0)
-        found = np.array(found[::-1], np.int32).T
-        for i, ids in zip(short, found):
-            out[i] = ids[ids >= 0]
-        return out
+        return np.array(found[::-1], np.int32).reshape(-1, len(short)).T
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts and where each text's start; every text gets one space in front."""
@@ -202,9 +206,9 @@ def encoded(documents: DataFrame, model_path: str) -> DataFrame:
             ids.append(part)
             back.append(raw)
         ids, back = (np.concatenate([*x, np.zeros(0, t)]) for x, t in ((ids, np.int32), (back, np.uint8)))
-        pieces = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))
+        pieces = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32, copy=False)))
         read = pa.Array.from_buffers(pa.string(), len(text), [
-            None, pa.py_buffer(np.array(bounds, np.int32)), pa.py_buffer(back.astype(np.uint8))])
+            None, pa.py_buffer(np.array(bounds, np.int32)), pa.py_buffer(back.astype(np.uint8, copy=False))])
         return pa.StructArray.from_arrays([pieces, read], ["pieces", "decoded"])
 
     row = documents.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), encode("text")).alias("e"))

@@ -8,7 +8,6 @@ once by a worker and looked up afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 
@@ -24,33 +23,34 @@ def spread(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class SegmentMemory:
-    """Encoded segments by hash.  When full, it forgets those met in one call only; no result depends on it."""
+    """Encoded segments by ascending hash.  When full, it forgets those met in one call only; no result depends on it."""
 
     def __init__(self, encode: Callable[[list[bytes]], list[np.ndarray]], dtype: type) -> None:
         self.encode, self.dtype = encode, dtype
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)
+        self.row = np.zeros(0, np.int32)
         self.flat = np.zeros(1 << 16, self.dtype)
         self.ends = np.zeros(1 << 16, np.int64)
         self.often = np.zeros(1 << 16, bool)
 
     def _forget(self) -> None:
         """Keep segments met repeatedly, or nothing if these alone fill half of the memory."""
-        keys = np.fromiter(self.known, np.uint64, len(self.known))
-        kept = np.flatnonzero(self.often[:len(keys)])
+        often = self.often[self.row]
+        keys, kept = self.known[often], self.row[often]
         flat, ends = self.flat, self.ends
         self.clear()
         if 0 < len(kept) <= MOST_SEGMENTS // 2:
             size = ends[kept + 1] - ends[kept]
-            self._store(keys[kept].tolist(), spread(flat, ends[kept], size), size)
+            self._store(keys, spread(flat, ends[kept], size), size)
 
-    def _add(self, hashes: list[int], segments: list[bytes]) -> None:
+    def _add(self, hashes: np.ndarray, segments: list[bytes]) -> None:
         parts = self.encode(segments)
         self._store(hashes, np.concatenate(parts), np.array([len(p) for p in parts]))
 
-    def _store(self, hashes: list[int], codes: np.ndarray, size: np.ndarray) -> None:
+    def _store(self, hashes: np.ndarray, codes: np.ndarray, size: np.ndarray) -> None:
         have, used = len(self.known), int(self.ends[len(self.known)])
         ends = used + np.cumsum(size)
         while len(self.ends) <= have + len(size):
@@ -59,20 +59,24 @@ class SegmentMemory:
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         self.ends[have + 1:have + 1 + len(size)] = ends
         self.flat[used:ends[-1]] = codes
-        self.known.update(zip(hashes, range(have, have + len(size))))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.row = np.insert(self.row, at, np.arange(have, have + len(size), dtype=np.int32))
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all segments end to end, and how many each has."""
         hashes, at, code = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > MOST_SEGMENTS:
             self._forget()
-        keys, have = hashes.tolist(), len(self.known)
-        row = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        have, row = len(self.known), np.full(len(hashes), -1, np.int64)
+        if have:
+            near = np.minimum(np.searchsorted(self.known, hashes), have - 1)
+            row = np.where(self.known[near] == hashes, self.row[near], row)
         new = np.flatnonzero(row < 0)
         self.often[row[row >= 0]] = True
         if len(new):
             text = data.tobytes()
-            self._add(hashes[new].tolist(), [text[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            self._add(hashes[new], [text[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
             row[new] = np.arange(have, have + len(new))
         row = row[code]
         size = self.ends[row + 1] - self.ends[row]

@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +226,18 @@ def test_empty_tables(spark, documents):
     assert repeats.without_repeats(none).count() == 0
     assert decontaminate.without_items(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert quality.keep_sampled(none, none).count() == 0
+
+
+def test_segments_in_memory_take_few_bytes():
+    memory = segments.SegmentMemory(lambda found: [np.array([int(s)], np.int32) for s in found], np.int32)
+    data = np.frombuffer(b"".join(b"%06d" % i for i in range(100_000)), np.uint8)
+    starts = np.arange(0, len(data), 6)
+    memory(data[:6], starts[:1], starts[:1] + 6)
+    tracemalloc.start()
+    for _ in range(2):  # the second time all are known
+        codes, size = memory(data, starts, starts + 6)
+        assert (codes == np.arange(len(starts))).all() and (size == 1).all()
+        del codes, size
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * len(starts)
