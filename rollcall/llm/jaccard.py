@@ -2,9 +2,9 @@
 
 Two sets with at least the wanted Jaccard similarity differ in a bounded number
 ``k`` of elements, which depends only on their sizes.  Sets are put into size
-bands; in each band the hash domain is cut into ``k + AGREEING`` partitions, so
-two similar sets agree on all elements of at least that many more than ``k``.  The content
-of each partition is a signature, and similar sets share ``AGREEING`` or more.
+bands; in each band the hash domain is cut into ``k`` partitions and ``AGREEING + k / 2``
+more, and two similar sets agree on all elements of at least the latter number.
+The content of each partition is a signature, which similar sets so share.
 No similar pair is missed, and every link is verified on the exact sets.
 
 Passages that very many documents have fill some partitions alone.  A set leaves
@@ -29,8 +29,8 @@ from rollcall.llm.components import components
 from rollcall.llm.tables import bucket_count, saved, small
 
 AGREEING = 40
+MOST_AGREEING = 65_000     # fits in the two bytes that are stored of it
 FREQUENT = 1_000_000      # signatures whose frequency is known to every task
-COUNTED_AT_ONCE = 2_000_000
 PAIRED_GROUP = 32
 BLOCK_DOCUMENTS = 256
 COLUMNS_AT_ONCE = 4096
@@ -51,20 +51,26 @@ class Bands:
             low = tops[-1] + 1
         tops += [int(low / share)]
         differ = [int((1 - share) / (1 + share) * 2 * t) for t in tops]
-        parts = [1 if d == 0 else d + AGREEING for d in differ]
+        parts = [1 if d == 0 else d + min(AGREEING + d // 2, MOST_AGREEING) for d in differ]
         return np.array(tops), np.array(parts), np.array(differ)
 
 
 @dataclass(frozen=True)
 class Frequencies:
-    """How often the most frequent signatures occur; the others count 0."""
+    """How often the most frequent signatures occur; the others count 0.
+
+    ``keys`` have the signature's bucket in their upper half and its own lower half.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
+    buckets: int
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.zeros(len(keys), np.int64)
+        half = np.uint64(32)
+        keys = (keys >> half) % np.uint64(self.buckets) << half | keys & np.uint64(0xFFFFFFFF)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.counts[at], 0)
 
@@ -177,33 +183,46 @@ def _set_sizes(size: int):
     return run
 
 
-def _repeated_signatures(size: int, bands: Bands):
-    """Signatures that occur three times and more in a stretch of rows, with their number there."""
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.uint64), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys[n > 2].view(np.int64)), pa.array(n[n > 2])], ["key", "n"])
+def _dealt(keys: np.ndarray, buckets: int, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Deal signatures by their upper halves; only the lower halves are packed, with ``values`` beside them.
+
+    Within a bucket these tell signatures apart but for a few in a million, and
+    what such a mix-up adds is a pair to compare, never a link.
+    """
+    bucket, columns = deal(keys >> np.uint64(32), buckets, keys.astype(np.uint32), *values)
+    return bucket, columns[1:]
+
 
+def _counted_signatures(size: int, bands: Bands, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
         for batch in batches:
-            data, offsets = string_buffers(batch.column(1))
+            data, offsets = string_buffers(batch.column(0))
             for a, b in slices(offsets):
                 sets, first = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
-                parts.append(signatures(sets, first, bands)[0])
-                if sum(map(len, parts)) > COUNTED_AT_ONCE:
-                    yield counted(parts)
-                    parts = []
-        yield counted(parts)
+                bucket, columns = _dealt(np.sort(signatures(sets, first, bands)[0]), buckets)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), *columns], ["bucket", "keys"])
     return run
 
 
-def _frequencies(texts: DataFrame, size: int, bands: Bands) -> Frequencies:
-    """Frequencies of at most ``FREQUENT`` signatures.  They decide how fast links are found, not which."""
-    counts = texts.mapInArrow(_repeated_signatures(size, bands), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    most = counts.where(F.col("n") > PAIRED_GROUP).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
-    keys, n = np.asarray(most["key"]).astype(np.int64).view(np.uint64), np.asarray(most["n"]).astype(np.int64)
+def _frequent_signatures(table: pa.Table) -> pa.Table:
+    """Signatures of a bucket that more than ``PAIRED_GROUP`` sets have, with the bucket in their upper half."""
+    keys, n = np.unique(unpack(table["keys"], np.uint32), return_counts=True)
+    often = n > PAIRED_GROUP
+    return pa.table({"key": keys[often].astype(np.int64) + (table["bucket"][0].as_py() << 32), "n": n[often]})
+
+
+def _frequencies(texts: DataFrame, size: int, bands: Bands, buckets: int) -> Frequencies:
+    """Frequencies of at most ``FREQUENT`` signatures.  They decide how fast links are found, not which.
+
+    Every signature is counted over all texts: one that is spread thinly over
+    a large table would tie as many unrelated documents together as any other.
+    """
+    packed = texts.select("text").mapInArrow(_counted_signatures(size, bands, buckets), "bucket int, keys binary")
+    counts = packed.groupBy("bucket").applyInArrow(_frequent_signatures, "key long, n long")
+    most = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    keys, n = np.asarray(most["key"]).astype(np.uint64), np.asarray(most["n"]).astype(np.int64)
     order = np.argsort(keys)
-    return Frequencies(keys[order], n[order])
+    return Frequencies(keys[order], n[order], buckets)
 
 
 def _signature_rows(size: int, bands: Bands, buckets: int, known: Frequencies):
@@ -219,8 +238,8 @@ def _signature_rows(size: int, bands: Bands, buckets: int, known: Frequencies):
                 rest = at > PAIRED_GROUP
                 near = np.unique(np.stack([own[rest], own[start[rest]]], 1), axis=0)
                 for kind, (bucket, columns) in enumerate((
-                        deal(keys[~rest], buckets, own[~rest], needs[~rest].astype(np.uint8), dropped[~rest].astype(np.uint8)),
-                        deal(near[:, 0].astype(np.uint64), buckets, near[:, 1], *[np.ones(len(near), np.uint8)] * 2))):
+                        _dealt(keys[~rest], buckets, own[~rest], needs[~rest].astype(np.uint16), dropped[~rest].astype(np.uint16)),
+                        deal(near[:, 0].astype(np.uint64), buckets, near[:, 1], *[np.ones(len(near), np.uint16)] * 2))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), pa.array(np.full(len(bucket), kind, np.int32)), *columns],
                         ["bucket", "kind", "keys", "ids", "needs", "dropped"])
@@ -231,8 +250,8 @@ def _bucket_edges(table: pa.Table) -> pa.Table:
     """Pairs of documents of a bucket that share signatures, and those tied before."""
     kind = np.asarray(table["kind"])
     fresh, known = (table.filter(pa.array(kind == k)) for k in (0, 1))
-    pairs = shared_signatures(unpack(fresh["keys"], np.uint64), unpack(fresh["ids"], np.int64),
-                              *(unpack(fresh[c], np.uint8).astype(np.int64) for c in ("needs", "dropped")))
+    pairs = shared_signatures(unpack(fresh["keys"], np.uint32), unpack(fresh["ids"], np.int64),
+                              *(unpack(fresh[c], np.uint16).astype(np.int64) for c in ("needs", "dropped")))
     old = np.stack([unpack(known[c], np.int64) for c in ("keys", "ids")], 1)
     pairs = np.concatenate([pairs, np.column_stack([old, np.ones_like(old)])])
     return pa.table({c: pairs[:, i] for i, c in enumerate(("u", "v", "n", "needed"))})
@@ -376,7 +395,8 @@ def jaccard_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
                          .where("doc_id != node").select("doc_id", "node").distinct(), "copies"))
     firsts = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     weight = known.agg(F.sum("n_shingles")).first()[0]
-    packed = firsts.mapInArrow(_signature_rows(shingle, bands, bucket_count(spark, 4 * (weight or 0)), _frequencies(firsts, shingle, bands)),
+    buckets = bucket_count(spark, 4 * (weight or 0))
+    packed = firsts.mapInArrow(_signature_rows(shingle, bands, buckets, _frequencies(firsts, shingle, bands, buckets)),
                                "bucket int, kind int, keys binary, ids binary, needs binary, dropped binary")
     shared = packed.groupBy("bucket").applyInArrow(_bucket_edges, "u long, v long, n long, needed long")
     # Dealt by the larger node, the pairs can be added up and thinned in one place.

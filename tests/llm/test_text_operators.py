@@ -58,6 +58,14 @@ def test_jaccard_groups_equal_all_pairs(spark, documents):
     assert kept.columns == documents.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_signatures_spread_thinly_over_many_tasks_are_counted(spark):
+    # Made-up text: each task sees the common passage once.
+    text = " ".join(f"w{i}" for i in range(60))
+    texts = spark.range(40, numPartitions=40).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    known = jaccard._frequencies(texts, 3, jaccard.Bands(90), 4)
+    assert len(known.keys) > 20 and set(known.counts.tolist()) == {40}
+
+
 def test_pairs_of_a_group_become_one_edge_for_each_document(spark):
     pairs = [(u, v) for start in (0, 100) for u in range(start, start + 30) for v in range(start, u)] + [(200, 100), (200, 150)]
     edges = {tuple(r) for r in jaccard.thinned(spark.createDataFrame(pairs, "u long, v long")).collect()}
