@@ -42,6 +42,19 @@ def test_failed_rerun_leaves_day_incomplete(spark, workdir, monkeypatch):
     assert {r["user_id"] for r in last.collect()} == {1, 2, 3}
 
 
+def test_markers_are_read_once_for_a_range_of_days(spark, workdir, monkeypatch):
+    events = spark.createDataFrame([event(u, DAYS[u - 1]) for u in (1, 2, 3)], EVENT_SCHEMA)
+    refresh.refresh_day(spark, events, workdir, DAYS[0], first_day=DAYS[0])
+    single, reads = refresh.is_complete, []
+    monkeypatch.setattr(refresh, "is_complete", lambda *of: reads.append(of) or single(*of))
+    assert refresh.catch_up(spark, events, workdir, DAYS[3], first_day=DAYS[0]) == DAYS[1:4]
+    assert not reads
+    done = {t: complete_days(spark, workdir, t) for t in (refresh.DAILY, refresh.CUMULATED)}
+    assert done == {refresh.DAILY: set(DAYS[:4]), refresh.CUMULATED: set(DAYS[:4])}
+    with pytest.raises(refresh.IncompleteHistoryError):
+        refresh.refresh_day(spark, events, workdir, DAYS[5], DAYS[0], done=done)
+
+
 def test_catch_up_fills_gap_in_the_middle(spark, workdir):
     events = spark.createDataFrame([event(1, DAYS[0])], EVENT_SCHEMA)
     refresh.backfill_tables(spark, events, workdir, DAYS[0], DAYS[2])
