@@ -33,13 +33,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollcall.llm.arrays import slices, string_buffers
-from rollcall.llm.segments import SegmentMemory
+from rollcall.llm.segments import SegmentMemory, spread
 from rollcall.llm.tables import saved
 
-LANES = 512
+LANES = 1024
 CHECKPOINT = 64
 SCALE = 20
-BLOCK_TOKENS = 1 << 17
+BLOCK_TOKENS = 1 << 18
+JOINED_SEGMENTS = 4096  # new words that the tokenizer gets as one text
 LOW = 1 << 31
 BLOCKS = ("part int, block int, doc_ids array<bigint>, n_tokens array<bigint>, words binary, "
           "checkpoints binary, crc32 bigint")
@@ -59,15 +60,17 @@ class Coder:
         table = np.full(steps * LANES, self.symbol[0], np.int64)
         table[:len(ids)] = ids
         frequency, start = (x[table.reshape(steps, LANES)] for x in (self.frequency, self.start))
+        limit, others = frequency << np.uint64(63 - SCALE), np.uint64(1 << SCALE) - frequency
         state, words, notes = np.full(LANES, LOW, np.uint64), [], []
         for t in range(steps - 1, -1, -1):
-            f = frequency[t]
-            full = state >= f << np.uint64(63 - SCALE)
-            words.append(state[full].astype(np.uint32))
-            state = np.where(full, state >> np.uint64(32), state)
-            state = (state // f << np.uint64(SCALE)) + state % f + start[t]
+            full = np.flatnonzero(state >= limit[t])
+            high = state[full]
+            words.append(high.astype(np.uint32))
+            state[full] = high >> np.uint64(32)
+            # The quotient times 2 ** SCALE plus the remainder, with one division.
+            state = state + state // frequency[t] * others[t] + start[t]
             if t % CHECKPOINT == 0:
-                notes.append((t, state))
+                notes.append((t, state.copy()))
         size = np.concatenate([[0], np.cumsum([len(w) for w in reversed(words)])]).astype(np.uint64)
         marks = [np.append(size[t], x) for t, x in reversed(notes)]
         return np.concatenate([*reversed(words), np.zeros(0, np.uint32)]), np.array(marks, np.uint64)
@@ -98,6 +101,13 @@ def scaled_frequencies(count: np.ndarray) -> np.ndarray:
     return share
 
 
+class TokenMemory(SegmentMemory):
+    """Takes the codes of new segments end to end."""
+
+    def _add(self, hashes: np.ndarray, segments: list[bytes]) -> None:
+        self._store(hashes, *self.encode(segments))
+
+
 class FastTokenizer:
     """A byte-level tokenizer file, applied to each distinct word once.
 
@@ -114,24 +124,31 @@ class FastTokenizer:
         self.bytes[list(names.values())] = [len(n) for n in names]
         added = sorted((t.content for t in self.model.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, added)).encode()) if added else None
-        self.memory = SegmentMemory(self._encode, np.uint32)
-
-    def _encode(self, segments: list[bytes]) -> list[np.ndarray]:
-        joined = [i for i, s in enumerate(segments) if s[:1] == b" " and s[1:2] > b" " and not (
-            self.special and self.special.search(s))]
-        alone = sorted(set(range(len(segments))) - set(joined))
-        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(segments)
-        for i, e in zip(alone, self.model.encode_batch_fast([segments[i].decode() for i in alone],
-                                                            add_special_tokens=False)):
-            out[i] = np.array(e.ids, np.uint32)
-        for k in range(0, len(joined), 4096):
-            part = joined[k:k + 4096]
-            text = b"".join(segments[i] for i in part).decode()
+        self.memory = TokenMemory(self._encode, np.uint32)
+
+    def _encode(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all segments end to end, and how many each has.  No segment is empty."""
+        text = b"".join(segments)
+        data, length = np.frombuffer(text + b" ", np.uint8), np.fromiter(map(len, segments), np.int64, len(segments))
+        start = np.cumsum(length) - length
+        together = (data[start] == 32) & (data[start + 1] > 32) & (length > 1)
+        if self.special and self.special.search(text):
+            together &= [not self.special.search(s) for s in segments]
+        joined, alone = np.flatnonzero(together), np.flatnonzero(~together)
+        codes, size = [], np.zeros(len(segments), np.int64)
+        for k in range(0, len(joined), JOINED_SEGMENTS):
+            part = joined[k:k + JOINED_SEGMENTS]
+            text = b"".join([segments[i] for i in part.tolist()]).decode()
             ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(segments[i]) for i in part])) + 1
-            for i, a, b in zip(part, [0, *cuts[:-1]], cuts):
-                out[i] = ids[a:b]
-        return out
+            size[part] = np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(length[part])) + 1, prepend=0)
+            codes.append(ids)
+        found = self.model.encode_batch_fast([segments[i].decode() for i in alone.tolist()], add_special_tokens=False)
+        codes += [np.array(e.ids, np.uint32) for e in found]
+        size[alone] = [len(e.ids) for e in found]
+        order = np.concatenate([joined, alone])
+        first = np.zeros(len(segments), np.int64)
+        first[order] = np.cumsum(size[order]) - size[order]
+        return spread(np.concatenate(codes), first, size), size
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start."""

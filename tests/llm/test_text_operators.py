@@ -120,6 +120,15 @@ def test_words_encoded_alone_give_the_tokens_of_whole_texts(monkeypatch):
             model.model.encode(t, add_special_tokens=False).ids for t in part]
 
 
+def test_new_words_are_encoded_end_to_end():
+    model = token_files.FastTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [" word", "word", " ", " <|endoftext|>", " naïve", "日本", " unheardofword", "\n\n"] * 3
+    ids, size = model._encode([w.encode() for w in words])
+    each = [model.model.encode(w, add_special_tokens=False).ids for w in words]
+    assert size.tolist() == [len(e) for e in each]
+    assert ids.tolist() == [i for e in each for i in e]
+
+
 def test_tokens_read_back(spark, documents, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(documents, path, f"{workdir}/tokens")
