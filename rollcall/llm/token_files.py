@@ -36,10 +36,10 @@ from rollcall.llm.arrays import slices, string_buffers
 from rollcall.llm.segments import SegmentMemory, spread
 from rollcall.llm.tables import saved
 
-LANES = 1024
+LANES = 2048
 CHECKPOINT = 64
 SCALE = 20
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 19
 JOINED_SEGMENTS = 4096  # new words that the tokenizer gets as one text
 LOW = 1 << 31
 BLOCKS = ("part int, block int, doc_ids array<bigint>, n_tokens array<bigint>, words binary, "
@@ -168,11 +168,19 @@ def _tokenizer(name: str) -> FastTokenizer:
     return FastTokenizer(SparkFiles.get(name))
 
 
+def _added(count: np.ndarray, more: np.ndarray) -> np.ndarray:
+    size = max(len(count), len(more))
+    return np.pad(count, (0, size - len(count))) + np.pad(more, (0, size - len(more)))
+
+
 def _token_rows(name: str, end_id: int):
+    """Rows of ids, and at each task's end one with the number of times that it met each id."""
+    names = ["part", "slice", "doc_ids", "n_tokens", "ids", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, at = TaskContext.get().partitionId(), 0
+        part, at, count = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         for batch in batches:
             data, offsets = string_buffers(batch.column(1))
             for a, b in slices(offsets):
@@ -180,9 +188,13 @@ def _token_rows(name: str, end_id: int):
                 ids = np.insert(ids, first[1:], end_id)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([at], pa.int32()), pa.array([batch.column(0)[a:b].to_pylist()]),
-                     pa.array([(np.diff(first) + 1).tolist()]), pa.array([ids.astype(np.uint32).tobytes()])],
-                    ["part", "slice", "doc_ids", "n_tokens", "ids"])
+                     pa.array([(np.diff(first) + 1).tolist()]), pa.array([ids.astype(np.uint32).tobytes()]),
+                     pa.array([None], pa.binary())], names)
+                count = _added(count, np.bincount(ids))
                 at += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), *[pa.array([None], kind) for kind in (
+                pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())], pa.array([count.tobytes()])], names)
     return run
 
 
@@ -190,9 +202,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = np.zeros(0, np.int64)
     for batch in batches:
         for x in batch.column(0):
-            more = np.bincount(np.frombuffer(x.as_buffer(), np.uint32))
-            count, more = (np.pad(c, (0, max(len(count), len(more)) - len(c))) for c in (count, more))
-            count += more
+            count = _added(count, np.frombuffer(x.as_buffer(), np.int64))
     used = np.flatnonzero(count)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(count[used])], ["id", "n"])
 
@@ -209,9 +219,9 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
     ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id"))
     rows = saved(ordered.mapInArrow(_token_rows(tokenizer_path.rsplit("/", 1)[-1], end_id),
-                                    "part int, slice int, doc_ids array<bigint>, n_tokens array<bigint>, ids binary"),
+                                    "part int, slice int, doc_ids array<bigint>, n_tokens array<bigint>, ids binary, counts binary"),
                  "ids")
-    counts = rows.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(
+    counts = rows.select("counts").where("counts IS NOT NULL").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(
         F.sum("n").alias("n")).toPandas()
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else end_id + 1)
     total[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(float)
@@ -234,7 +244,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
                          pa.array([words.tobytes()]), pa.array([notes.tobytes()]), pa.array([crc32(own.tobytes())])],
                         ["part", "block", "doc_ids", "n_tokens", "words", "checkpoints", "crc32"])
 
-    rows.mapInArrow(blocks, BLOCKS).write.parquet(posixpath.join(folder, "blocks"))
+    rows.where("ids IS NOT NULL").drop("counts").mapInArrow(blocks, BLOCKS).write.parquet(posixpath.join(folder, "blocks"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
